@@ -27,10 +27,19 @@ def _clamp(c: Column, n: int) -> Column:
     return F.least(F.greatest(c, F.lit(0)), F.lit(n - 1))
 
 
-def _bounds(df: DataFrame, value: str) -> tuple[Column, Column]:
-    lo = df.select(F.min(value)).scalar()
-    hi = df.select(F.max(value)).scalar()
-    return lo, hi
+def _bounds(df: DataFrame, value: str) -> Column:
+    """One scalar subquery: ``struct(lo, hi)`` of the column over the whole frame."""
+    return df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+
+
+def _histogram_geometry(df: DataFrame, bounds: Column, bins: int) -> DataFrame:
+    """Add ``__lo`` and ``__width``; a constant column widens to ``v ± 0.5``."""
+    g = df.withColumn("__g", bounds)
+    lo, hi = F.col("__g.lo"), F.col("__g.hi")
+    same = lo == hi
+    g = g.withColumn("__lo", F.when(same, lo - 0.5).otherwise(lo)).withColumn(
+        "__hi", F.when(same, hi + 0.5).otherwise(hi))
+    return g.withColumn("__width", (F.col("__hi") - F.col("__lo")) / bins)
 
 
 def rate_histogram(clean: DataFrame, value: str = "rate", bins: int = RATE_BINS) -> DataFrame:
@@ -39,24 +48,22 @@ def rate_histogram(clean: DataFrame, value: str = "rate", bins: int = RATE_BINS)
     A constant column widens to ``[v - 0.5, v + 0.5]``.  Empty bins are kept
     (zero trips); empty input gives no rows.
     """
-    raw_lo, raw_hi = _bounds(clean, value)
-    same = raw_lo == raw_hi
-    lo = F.when(same, raw_lo - 0.5).otherwise(raw_lo)
-    hi = F.when(same, raw_hi + 0.5).otherwise(raw_hi)
-    width = (hi - lo) / bins
+    bounds = _bounds(clean, value)
     x = F.col(value)
-    guess = _clamp(F.floor((x - lo) / width).cast("int"), bins)
+    lo, width = F.col("__lo"), F.col("__width")
 
     def edge(i: Column) -> Column:
         return lo + i * width
 
+    rows = _histogram_geometry(clean.where(x.isNotNull()).select(value), bounds, bins)
+    rows = rows.withColumn("__guess", _clamp(F.floor((x - lo) / width).cast("int"), bins))
+    guess = F.col("__guess")
     idx = (F.when(x < edge(guess), guess - 1)
            .when((x >= edge(guess + 1)) & (guess != bins - 1), guess + 1)
            .otherwise(guess))
-    counts = (clean.where(x.isNotNull()).select(idx.alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("trips")))
-    frame = (clean.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
-             .where(raw_lo.isNotNull()))
+    counts = rows.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("trips"))
+    frame = clean.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    frame = _histogram_geometry(frame, bounds, bins).where(F.col("__g.lo").isNotNull())
     b = F.col("bin")
     return (frame.join(F.broadcast(counts), "bin", "left")
             .select(b, edge(b).alias("bin_lo"), edge(b + 1).alias("bin_hi"),
@@ -87,25 +94,34 @@ def with_distance_bin(clean: DataFrame, value: str = "km",
     so that the minimum falls inside.  A constant column spreads the bins
     over ``v ± 0.1% |v|`` (``± 0.001`` at zero) instead.
     """
-    raw_lo, raw_hi = _bounds(clean, value)
+    x = F.col(value)
+    g = clean.where(x.isNotNull()).withColumn("__g", _bounds(clean, value))
+    raw_lo, raw_hi = F.col("__g.lo"), F.col("__g.hi")
     same = raw_lo == raw_hi
     pad = F.when(raw_lo == 0, F.lit(0.001))
-    base = F.when(same, raw_lo - F.coalesce(pad, F.abs(raw_lo) * EDGE_LOWERING)).otherwise(raw_lo)
-    top = F.when(same, raw_hi + F.coalesce(pad, F.abs(raw_hi) * EDGE_LOWERING)).otherwise(raw_hi)
-    step = (top - base) / bins
-    first = F.when(same, base).otherwise(base - (top - base) * EDGE_LOWERING)
+    g = (g.withColumn("__same", same)
+         .withColumn("__base", F.when(same, raw_lo - F.coalesce(pad, F.abs(raw_lo) * EDGE_LOWERING))
+                     .otherwise(raw_lo))
+         .withColumn("__top", F.when(same, raw_hi + F.coalesce(pad, F.abs(raw_hi) * EDGE_LOWERING))
+                     .otherwise(raw_hi)))
+    base, top = F.col("__base"), F.col("__top")
+    g = (g.withColumn("__step", (top - base) / bins)
+         .withColumn("__first", F.when(F.col("__same"), base)
+                     .otherwise(base - (top - base) * EDGE_LOWERING)))
+    step, first = F.col("__step"), F.col("__first")
 
     def edge(i: Column) -> Column:
         return F.when(i == 0, first).when(i == bins, top).otherwise(base + i * step)
 
-    x = F.col(value)
-    guess = _clamp((F.ceil((x - base) / step) - 1).cast("int"), bins)
+    g = g.withColumn("__guess", _clamp((F.ceil((x - base) / step) - 1).cast("int"), bins))
+    guess = F.col("__guess")
     idx = (F.when((x <= edge(guess)) & (guess > 0), guess - 1)
            .when((x > edge(guess + 1)) & (guess < bins - 1), guess + 1)
            .otherwise(guess))
-    binned = clean.where(x.isNotNull()).withColumn("bin", idx)
+    binned = g.withColumn("bin", idx)
     b = F.col("bin")
-    return binned.withColumn("bin_lo", edge(b)).withColumn("bin_hi", edge(b + 1))
+    binned = binned.withColumn("bin_lo", edge(b)).withColumn("bin_hi", edge(b + 1))
+    return binned.drop(*[c for c in binned.columns if c.startswith("__")])
 
 
 def distance_bins(clean: DataFrame, value: str = "km", bins: int = DISTANCE_BINS) -> DataFrame:

@@ -71,7 +71,7 @@ def _clean(bids: DataFrame, approx_accuracy: int | None) -> DataFrame:
     }
     return (
         rated.where(F.col("rate").between(low, high))
-        .select(*[filled.get(c, F.col(c)) for c in BID_COLUMNS],
+        .select(*[filled.get(c, F.col(c)) for c in rated.columns],
                 F.year("ts").cast("int").alias("year"))
     )
 
@@ -80,6 +80,8 @@ def clean_bids(bids: DataFrame) -> DataFrame:
     """The cleaned bid table: exact median fill and exact p5/p95 trimming.
 
     One output row per kept input row; repeats are kept, text is untouched.
+    Columns keep their input order (the bid table's, or a workbook load's
+    ``source_path`` and ``sheet_row``), followed by ``year``.
     """
     return _clean(bids, None)
 
