@@ -32,8 +32,8 @@ STEPS = 12
 Z95, Z50 = 1.96, 0.67
 
 #: Coarse grid: alpha values, and beta and gamma as shares of their upper bounds.
-ALPHAS = (0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.98)
-SHARES = (0.0, 0.05, 0.2, 0.5, 1.0)
+ALPHAS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
+SHARES = (0.0, 0.1, 0.4, 1.0)
 #: Refinement rounds around the best grid point, each halving the step.
 REFINE_ROUNDS = 3
 
@@ -75,15 +75,21 @@ def _residual_design(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray,
 
 
 def _best_start(resid: np.ndarray):
-    """Least-squares start state and SSE for every triple."""
+    """Least-squares start state and SSE for every triple, in one batched solve.
+
+    The normal equations get a tiny ridge, which picks the minimum-norm
+    state along the exact level/season collinearity and leaves the fitted
+    values unchanged.
+    """
     k = resid.shape[2] - 1
-    states, sse = [], []
-    for r in resid:
-        x, *_ = np.linalg.lstsq(r[:, :k], -r[:, k], rcond=None)
-        e = r[:, :k] @ x + r[:, k]
-        states.append(x)
-        sse.append(float(e @ e))
-    return states, np.asarray(sse)
+    design, offset = resid[:, :, :k], resid[:, :, k]
+    gram = np.matmul(design.transpose(0, 2, 1), design)
+    rhs = -np.einsum("pnk,pn->pk", design, offset)
+    scale = np.trace(gram, axis1=1, axis2=2) / k
+    gram = gram + (1e-10 * scale)[:, None, None] * np.eye(k)[None, :, :]
+    states = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
+    e = np.einsum("pnk,pk->pn", design, states) + offset
+    return list(states), np.einsum("pn,pn->p", e, e)
 
 
 def _triples(alpha_share: np.ndarray):
@@ -147,7 +153,7 @@ def fit_series(pdf: pd.DataFrame, keys: Sequence[str], steps: int = STEPS) -> pd
         forecast, sigma, params, sse = _holt_winters(y, steps)
         if not (np.all(np.isfinite(forecast)) and np.isfinite(sigma)):
             raise FloatingPointError("non-finite Holt-Winters fit")
-    except (np.linalg.LinAlgError, FloatingPointError, ValueError):
+    except (np.linalg.LinAlgError, FloatingPointError, ValueError, ZeroDivisionError):
         method, params = "linear", (np.nan, np.nan, np.nan)
         forecast, sigma, sse = _linear(y, steps)
     h = np.arange(1, steps + 1)
