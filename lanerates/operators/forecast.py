@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanerates.operators.series import keyed, keys_of, recent_points, unkeyed
+from lanerates.operators.series import keyed, keys_of, recent_points, spread_by_key, unkeyed
 
 STEPS = 12
 #: Normal quantiles of the 95% and 50% bands.
@@ -80,15 +80,15 @@ def holt_winters_state(weekly: DataFrame, by: str | Sequence[str] = (), alpha: f
 
     Start values: level = mean of the first season, slope = difference of
     the first two season means over ``m``, seasonals = first season less the
-    level.  Returns one row per series with ``last`` (last week), ``fc``
-    (the ``steps`` forecasts), ``sse`` and ``sigma`` (population standard
-    deviation of the one-step residuals).
+    level.  Returns one row per series and step with ``period_end``,
+    ``forecast``, ``sse`` and ``sigma`` (population standard deviation of the
+    one-step residuals, from running sums).
 
     Each series is gathered as an array of at most 104 points, a bound that
     does not grow with the bid table.
     """
     wk, keys = keyed(weekly, keys_of(by))
-    recent = recent_points(wk, keys)
+    recent = recent_points(spread_by_key(wk, keys), keys)
     series = (recent.groupBy(*keys)
               .agg(F.array_sort(F.collect_list(F.struct("i", "value"))).alias("pts"),
                    F.max("period_end").alias("last"))
@@ -102,7 +102,7 @@ def holt_winters_state(weekly: DataFrame, by: str | Sequence[str] = (), alpha: f
               .withColumn("s0", F.transform(first, lambda x: x - F.col("l0"))))
 
     init = F.struct(F.col("l0").alias("l"), F.col("b0").alias("b"), F.col("s0").alias("s"),
-                    F.array().cast("array<double>").alias("r"))
+                    F.lit(0.0).alias("r_sum"), F.lit(0.0).alias("r_sq"))
 
     def update(acc: Column, t: Column) -> Column:
         y_t = F.element_at(F.col("y"), t + 1)
@@ -112,38 +112,36 @@ def holt_winters_state(weekly: DataFrame, by: str | Sequence[str] = (), alpha: f
         new_level = alpha * (y_t - s_prev) + (1 - alpha) * (level + slope)
         new_slope = beta * (new_level - level) + (1 - beta) * slope
         new_season = gamma * (y_t - level - slope) + (1 - gamma) * s_prev
+        resid = y_t - fitted
         return F.struct(new_level.alias("l"), new_slope.alias("b"),
                         F.concat(acc["s"], F.array(new_season)).alias("s"),
-                        F.concat(acc["r"], F.array(y_t - fitted)).alias("r"))
-
-    fold = F.aggregate(F.sequence(F.lit(0), F.col("n") - 1), init, update)
-    state = series.withColumn("st", fold)
-    st = F.col("st")
-    # Seasonal index k (from -m) sits at array position k + m; step h uses s[n-1+h-m].
-    fc = F.transform(F.sequence(F.lit(1), F.lit(steps)),
-                     lambda h: st["l"] + h * st["b"] + F.element_at(st["s"], F.col("n") + h))
-    r = st["r"]
-    sse = F.aggregate(r, F.lit(0.0), lambda acc, x: acc + x * x)
-    mean_r = _mean(r)
-    var = F.aggregate(r, F.lit(0.0), lambda acc, x: acc + (x - mean_r) * (x - mean_r)) / F.size(r)
-    return state.select(*keys, "last", fc.alias("fc"), sse.alias("sse"),
-                        F.sqrt(var).alias("sigma"))
-
-
-def _explode_steps(state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return state.select(*keys, "last", "sse", "sigma",
-                        F.posexplode("fc").alias("pos", "forecast")).select(
-        *keys, (F.col("pos") + 1).cast("int").alias("step"),
-        F.date_add("last", (F.col("pos") + 1) * 7).alias("period_end"),
-        "forecast", "sse", "sigma")
+                        (acc["r_sum"] + resid).alias("r_sum"),
+                        (acc["r_sq"] + resid * resid).alias("r_sq"))
+
+    n = F.col("n")
+
+    def finish(acc: Column) -> Column:
+        mean_r = acc["r_sum"] / n
+        sigma = F.sqrt(F.greatest(acc["r_sq"] / n - mean_r * mean_r, F.lit(0.0)))
+        # Seasonal index k (from -m) sits at array position k + m; step h uses s[n-1+h-m].
+        return F.transform(F.sequence(F.lit(1), F.lit(steps)), lambda h: F.struct(
+            h.alias("step"),
+            (acc["l"] + h * acc["b"] + F.element_at(acc["s"], n + h)).alias("forecast"),
+            acc["r_sq"].alias("sse"), sigma.alias("sigma")))
+
+    # The fold feeds only the generator, so the optimiser cannot copy it into
+    # several projections: it runs once per series.
+    rows = F.aggregate(F.sequence(F.lit(0), n - 1), init, update, finish)
+    return series.select(*keys, "last", F.inline(rows)).select(
+        *keys, F.col("step").cast("int").alias("step"),
+        F.date_add("last", F.col("step") * 7).alias("period_end"), "forecast", "sse", "sigma")
 
 
 def holt_winters_fixed(weekly: DataFrame, by: str | Sequence[str] = (), alpha: float = 0.3,
                        beta: float = 0.1, gamma: float = 0.2, steps: int = STEPS) -> DataFrame:
     """Twelve forecasts per series with the in-sample sum of squared residuals."""
     wk, keys = keyed(weekly, keys_of(by))
-    state = holt_winters_state(wk, keys, alpha, beta, gamma, steps)
-    out = _explode_steps(state, keys)
+    out = holt_winters_state(wk, keys, alpha, beta, gamma, steps)
     return unkeyed(out.select(*keys, "step", "period_end", "forecast", "sse"))
 
 
@@ -151,8 +149,7 @@ def forecast_bands(weekly: DataFrame, by: str | Sequence[str] = (), alpha: float
                    beta: float = 0.1, gamma: float = 0.2, steps: int = STEPS) -> DataFrame:
     """The fixed Holt-Winters forecast with its 95% and 50% bands."""
     wk, keys = keyed(weekly, keys_of(by))
-    state = holt_winters_state(wk, keys, alpha, beta, gamma, steps)
-    out = _explode_steps(state, keys)
+    out = holt_winters_state(wk, keys, alpha, beta, gamma, steps)
     return unkeyed(out.select(*keys, "step", "forecast",
                               *band_columns(F.col("forecast"), F.col("sigma"))))
 
@@ -178,3 +175,19 @@ def forecast_outlook(weekly: DataFrame, forecast: DataFrame,
                .otherwise("Stable"))
     return unkeyed(joined.select(*skeys, "current", change.alias("change_pct"),
                                  outlook.alias("outlook"), "forecast_high", "forecast_low"))
+
+
+def with_outlook(forecast: DataFrame, by: str | Sequence[str],
+                 threshold: float = 3.0) -> DataFrame:
+    """Add the outlook columns to forecast rows that carry their series' ``current`` value.
+
+    A window over each series' twelve rows finds the last step's forecast,
+    so the outlook needs neither a join nor a second pass over the fit.
+    """
+    keys = keys_of(by)
+    w = Window.partitionBy(*keys)
+    final = F.max_by("forecast", "step").over(w)
+    change = F.try_divide(final - F.col("current"), F.col("current")) * 100
+    outlook = (F.when(change > threshold, "Rising").when(change < -threshold, "Falling")
+               .otherwise("Stable"))
+    return forecast.withColumn("change_pct", change).withColumn("outlook", outlook)

@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanerates.operators.series import FORECAST_MIN, HISTORY, PERIOD, keyed, keys_of, unkeyed
+from lanerates.operators.series import (
+    FORECAST_MIN,
+    HISTORY,
+    PERIOD,
+    keyed,
+    keys_of,
+    spread_by_key,
+    unkeyed,
+)
 
 STEPS = 12
 Z95, Z50 = 1.96, 0.67
@@ -168,6 +176,7 @@ def fit_series(pdf: pd.DataFrame, keys: Sequence[str], steps: int = STEPS) -> pd
         "method": method,
         "alpha": params[0], "beta": params[1], "gamma": params[2],
         "sse": sse,
+        "current": float(y[-1]),
     })
     for k in keys:
         out.insert(0, k, pdf[k].iloc[0])
@@ -187,6 +196,7 @@ OUTPUT_FIELDS = [
     T.StructField("beta", T.DoubleType()),
     T.StructField("gamma", T.DoubleType()),
     T.StructField("sse", T.DoubleType()),
+    T.StructField("current", T.DoubleType()),
 ]
 
 
@@ -199,7 +209,8 @@ def holt_winters_forecast(weekly: DataFrame, by: str | Sequence[str] = (),
     series, so its size is bounded by the week count, not by the bids.
     """
     wk, keys = keyed(weekly, keys_of(by))
-    counted = wk.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    spread = spread_by_key(wk, keys)
+    counted = spread.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     eligible = counted.where(F.col("__n") >= FORECAST_MIN).select(*keys, "period_end", "value")
     key_fields = [f for f in eligible.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + OUTPUT_FIELDS)

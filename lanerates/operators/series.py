@@ -121,6 +121,20 @@ def series_eligibility(weekly: DataFrame, by: str | Sequence[str] = ()) -> DataF
                          season.cast("int").alias("season"))
 
 
+def spread_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition series by key over at least the cluster's parallelism.
+
+    The weekly aggregate is small in bytes, so adaptive execution would pack
+    it into very few partitions; the per-series fits that follow are CPU
+    work, so they need the series spread over every core.  A later grouping
+    on the same keys reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parallelism = max(spark.sparkContext.defaultParallelism * 2, min(shuffle, 4096))
+    return df.repartition(parallelism, *keys)
+
+
 def positions(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``i`` (0-based position in week order) and ``n`` (points) per series."""
     w = Window.partitionBy(*keys).orderBy("period_end")

@@ -122,15 +122,13 @@ def lane_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Holt-Winters forecast of the weekly series with estimated smoothing."""
-    return hw.holt_winters_forecast(_weekly(spark, folder))
+    return hw.holt_winters_forecast(_weekly(spark, folder)).drop("current")
 
 
 def lane_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated Holt-Winters forecast, bands and outlook per forecastable route."""
     lanes = _lanes(spark, folder).select("route", "period_end", "value")
-    forecast = hw.holt_winters_forecast(lanes, "route")
-    outlook = fc.forecast_outlook(lanes, forecast, "route")
-    return forecast.join(outlook.select("route", "current", "change_pct", "outlook"), "route")
+    return fc.with_outlook(hw.holt_winters_forecast(lanes, "route"), "route")
 
 
 # Reference SQL -----------------------------------------------------------------
