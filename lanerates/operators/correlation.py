@@ -1,8 +1,9 @@
 """Correlation and distance effects.
 
-All pairs of the five numeric columns come from one aggregate pass: each
-pair's ``regr_*`` sums skip rows where either side is null, so every pair
-uses its own complete rows, as a pairwise-complete correlation matrix does.
+All pairs of the five numeric columns come from one pass over the rows:
+each pair's ``regr_*`` sums skip rows where either side is null, so every
+pair uses its own complete rows, as a pairwise-complete correlation matrix
+does.
 """
 
 from __future__ import annotations
@@ -29,18 +30,22 @@ def correlation_matrix(clean: DataFrame,
     """Pearson r for every ordered pair of the available columns, long form.
 
     Null where a pair has fewer than two complete rows or either side is
-    constant over them.  Symmetric pairs share one aggregate.
+    constant over them.  Each row is unpivoted into its unordered column
+    pairs and one small aggregate runs per pair, which keeps the generated
+    code compact however many columns there are; only one partial aggregate
+    per pair and task is shuffled.  The symmetric half is mirrored after.
     """
     cols = select_available(clean, columns)
-    aggs, cells = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"r_{min(i, j)}_{max(i, j)}"
-            if i <= j:
-                aggs.append(pearson(a, b).alias(name))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  F.col(name).alias("r")))
-    return clean.agg(*aggs).select(F.inline(F.array(*cells)))
+    pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                      F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+             for i, a in enumerate(cols) for b in cols[i:]]
+    long = clean.select(F.inline(F.array(*pairs)))
+    per_pair = long.groupBy("col_a", "col_b").agg(pearson("x", "y").alias("r"))
+    same = F.array(F.struct("col_a", "col_b", "r"))
+    both = F.array(F.struct("col_a", "col_b", "r"),
+                   F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"))
+    return per_pair.select(F.inline(F.when(F.col("col_a") == F.col("col_b"), same)
+                                    .otherwise(both)))
 
 
 def distance_correlation(clean: DataFrame, x: str = "km", y: str = "rate") -> DataFrame:

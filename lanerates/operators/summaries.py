@@ -40,37 +40,64 @@ def _distinct(c: str, approx_rsd: float | None) -> Column:
     return F.approx_count_distinct(c, approx_rsd)
 
 
-def _kpi_columns(by: Sequence[str], approx_accuracy: int | None,
-                 approx_rsd: float | None) -> list[Column]:
-    cols = [
+def aggregate_with_distincts(src: DataFrame, by: Sequence[str], plain: Sequence[Column],
+                             distinct: Sequence[Column], order: Sequence[str]) -> DataFrame:
+    """Run exact distinct counts apart from the other aggregates, then combine.
+
+    Spark evaluates distinct counts by expanding every row once per distinct
+    column; mixed into the same aggregate as a median, the median's value
+    map would be built over the expanded rows too.  Kept apart, each
+    aggregate uses its own best plan: for one global row the distinct counts
+    are a scalar subquery, for keyed rows two aggregates on the same keys
+    are joined (one row per key on each side).
+    """
+    by = list(by)
+    if not distinct:
+        out = src.groupBy(*by).agg(*plain) if by else src.agg(*plain)
+    elif by:
+        out = src.groupBy(*by).agg(*plain).join(src.groupBy(*by).agg(*distinct), by, "inner")
+    else:
+        counts = src.select(F.struct(*distinct).alias("d")).scalar()
+        out = src.agg(*plain).withColumn("__d", counts).select("*", "__d.*").drop("__d")
+    return out.select(*by, *order)
+
+
+_KPI_ORDER = ["records", "avg_rate", "median_km", "min_km", "max_km", "states", "pincodes",
+              "capacities", "first_year", "last_year"]
+
+
+def _kpi(src: DataFrame, by: Sequence[str], approx_accuracy: int | None,
+         approx_rsd: float | None) -> DataFrame:
+    plain = [
         F.count(F.lit(1)).alias("records"),
         F.avg("rate").alias("avg_rate"),
         _median("km", approx_accuracy).alias("median_km"),
         F.min("km").alias("min_km"),
         F.max("km").alias("max_km"),
-    ]
-    if "origin_state" not in by:
-        cols.append(_distinct("origin_state", approx_rsd).alias("states"))
-    cols += [
-        _distinct("delivery_pincode", approx_rsd).alias("pincodes"),
-        _distinct("truck_capacity", approx_rsd).alias("capacities"),
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
     ]
-    return cols
+    counted = {"states": "origin_state", "pincodes": "delivery_pincode",
+               "capacities": "truck_capacity"}
+    if "origin_state" in by:
+        counted.pop("states")
+    distinct = [_distinct(c, approx_rsd).alias(name) for name, c in counted.items()]
+    order = [c for c in _KPI_ORDER if c != "states" or "states" in counted]
+    if approx_rsd is not None:
+        return (src.groupBy(*by).agg(*plain, *distinct) if by
+                else src.agg(*plain, *distinct)).select(*by, *order)
+    return aggregate_with_distincts(src, by, plain, distinct, order)
 
 
 def kpi_summary(clean: DataFrame, by: str | Sequence[str] = ()) -> DataFrame:
     """Trips, mean rate, distance median and range, distinct origins,
-    postcodes and capacities, and the year span, in one aggregate.
+    postcodes and capacities, and the year span.
 
     With ``by`` keys it gives one row per key (the origin count is left out
     when the origin is itself a key); without, one row even for empty input.
     """
     by = _keys(by)
-    src = _non_null_keys(clean, by)
-    cols = _kpi_columns(by, None, None)
-    return src.groupBy(*by).agg(*cols) if by else src.agg(*cols)
+    return _kpi(_non_null_keys(clean, by), by, None, None)
 
 
 def approx_kpi_summary(clean: DataFrame, accuracy: int = 10_000,
@@ -78,33 +105,38 @@ def approx_kpi_summary(clean: DataFrame, accuracy: int = 10_000,
     """:func:`kpi_summary` with a sketch median and HyperLogLog++ distinct counts.
 
     Counts, sums, extremes and the year span stay exact; the sketches have a
-    fixed size, so no task holds the distinct values of a huge table.
+    fixed size, so no task holds the distinct values of a huge table, and
+    everything runs as one aggregate without row expansion.
     """
-    return clean.agg(*_kpi_columns([], accuracy, rsd))
+    return _kpi(clean, [], accuracy, rsd)
 
 
-def fleet_summary(clean: DataFrame) -> DataFrame:
-    """Mean distance, median rate, year span and number of active origins."""
-    return clean.agg(
+def _fleet_columns() -> list[Column]:
+    return [
         F.avg("km").alias("mean_km"),
         F.median("rate").alias("median_rate"),
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
-        F.count_distinct("origin_state").alias("active_states"),
-    )
+    ]
+
+
+def _active_states() -> list[Column]:
+    return [F.count_distinct("origin_state").alias("active_states")]
+
+
+def fleet_summary(clean: DataFrame) -> DataFrame:
+    """Mean distance, median rate, year span and number of active origins."""
+    order = ["mean_km", "median_rate", "first_year", "last_year", "active_states"]
+    return aggregate_with_distincts(clean, [], _fleet_columns(), _active_states(), order)
 
 
 def insights_summary(clean: DataFrame) -> DataFrame:
-    """Distance-rate correlation and slope plus the fleet figures, one pass."""
-    return clean.agg(
-        pearson("km", "rate").alias("r"),
-        (ols_slope("rate", "km") * 100).alias("per_100km"),
-        F.avg("km").alias("mean_km"),
-        F.median("rate").alias("median_rate"),
-        F.min("year").cast("int").alias("first_year"),
-        F.max("year").cast("int").alias("last_year"),
-        F.count_distinct("origin_state").alias("active_states"),
-    )
+    """Distance-rate correlation and slope plus the fleet figures, in one row."""
+    plain = [pearson("km", "rate").alias("r"), (ols_slope("rate", "km") * 100).alias("per_100km"),
+             *_fleet_columns()]
+    order = ["r", "per_100km", "mean_km", "median_rate", "first_year", "last_year",
+             "active_states"]
+    return aggregate_with_distincts(clean, [], plain, _active_states(), order)
 
 
 def report_labels(kpi: DataFrame) -> DataFrame:
