@@ -10,13 +10,13 @@ The order is part of the meaning and follows the dashboard:
 5. add the calendar year of the timestamp.
 
 The statistics of steps 2 and 4 come from the whole table, never from a user
-selection.  They are computed by one aggregate that Spark runs as scalar
-subqueries: each task builds a partial value-to-count map, one small merge
-produces three numbers, and the main scan reads them as constants, so no
-join and no driver-side collect is involved.  Exact percentiles keep one
-entry per distinct value, which is small for rupee rates and kilometre
-counts; :func:`approx_clean_bids` swaps in fixed-size sketches for columns
-with unbounded distinct values.
+selection.  They run as scalar subqueries: a value histogram (combined in
+each task and shuffled by value, see :mod:`lanerates.operators.quantiles`)
+yields three numbers that the main scan reads as constants, so no join and
+no driver-side collect is involved.  Exact quantiles keep one entry per
+distinct value, which is small for rupee rates and kilometre counts;
+:func:`approx_clean_bids` swaps in fixed-size sketches for columns with
+unbounded distinct values.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanerates.functions.numeric import missing_to_null
+from lanerates.operators.quantiles import median_table, quantile_table
 from lanerates.sources.tables import BID_COLUMNS, MEASURE_COLUMNS
 
 #: Columns of the cleaned bid table, in order.
@@ -47,10 +48,9 @@ def normalize_missing(bids: DataFrame) -> DataFrame:
 
 def _cleaning_stats(rated: DataFrame, approx_accuracy: int | None):
     if approx_accuracy is None:
-        km_fill = rated.select(F.median("km")).scalar()
-        bounds = rated.select(
-            F.percentile("rate", F.array(F.lit(TRIM_LOW), F.lit(TRIM_HIGH)))
-        ).scalar()
+        km_fill = median_table(rated, "km", "m").select("m").scalar()
+        trim = quantile_table(rated, "rate", {"lo": TRIM_LOW, "hi": TRIM_HIGH})
+        bounds = trim.select(F.array("lo", "hi")).scalar()
     else:
         km_fill = rated.select(
             F.percentile_approx("km", F.lit(0.5), F.lit(approx_accuracy))

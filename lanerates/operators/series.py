@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lanerates.functions.calendar import month_end, week_end
 from lanerates.functions.stats import approx_median
+from lanerates.operators.quantiles import median_table
 from lanerates.functions.text import route_key
 
 #: Weeks a series needs before it can be decomposed.
@@ -64,16 +65,20 @@ def weekly_median(clean: DataFrame, by: str | Sequence[str] = (), value: str = "
     """Median of ``value`` per key and Monday-to-Sunday week, labelled by the Sunday.
 
     Rows with a null time or null key are dropped; ``bids`` counts the rows
-    behind each median.  With ``approx_accuracy`` the median comes from a
-    fixed-size quantile sketch per group instead of an exact value map.
+    behind each median.  The exact median comes from a per-value histogram,
+    so the busiest lane spreads over every reducer; with ``approx_accuracy``
+    it comes from a fixed-size quantile sketch per group instead.
     """
     keys = keys_of(by)
     src = clean.where(F.col("ts").isNotNull() & F.col(value).isNotNull())
     for k in keys:
         src = src.where(F.col(k).isNotNull())
-    return (src.groupBy(*keys, week_end("ts").alias("period_end"))
-            .agg(_median(value, approx_accuracy).alias("value"),
-                 F.count(F.lit(1)).alias("bids")))
+    src = src.withColumn("period_end", week_end("ts"))
+    if approx_accuracy is not None:
+        return (src.groupBy(*keys, "period_end")
+                .agg(_median(value, approx_accuracy).alias("value"),
+                     F.count(F.lit(1)).alias("bids")))
+    return median_table(src, value, "value", [*keys, "period_end"], "bids")
 
 
 def lane_weekly_median(clean: DataFrame, approx_accuracy: int | None = None) -> DataFrame:

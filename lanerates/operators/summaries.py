@@ -1,7 +1,7 @@
 """Headline figures, group summaries and top-k rankings.
 
-Every grouping shuffles partial aggregates only: counts, sums and, for the
-exact medians, value-to-count maps that tasks combine before the exchange.
+Every grouping shuffles partial aggregates only: counts and sums, and for
+exact medians per-value counts (see :mod:`lanerates.operators.quantiles`).
 Group keys are compared exactly (case, spaces and Unicode form matter) and
 null keys are dropped.  Top-k lists break ties by key in code-point order so
 that every ranking is a total order.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lanerates.functions.stats import approx_median, ols_slope, pearson
 from lanerates.functions.text import route_key, rupees, plain_whole, span, with_thousands
+from lanerates.operators.quantiles import median_table
 
 
 def _keys(by: str | Sequence[str]) -> list[str]:
@@ -40,26 +41,33 @@ def _distinct(c: str, approx_rsd: float | None) -> Column:
     return F.approx_count_distinct(c, approx_rsd)
 
 
-def aggregate_with_distincts(src: DataFrame, by: Sequence[str], plain: Sequence[Column],
-                             distinct: Sequence[Column], order: Sequence[str]) -> DataFrame:
-    """Run exact distinct counts apart from the other aggregates, then combine.
+def combine_aggregates(src: DataFrame, by: Sequence[str], plain: Sequence[Column],
+                       distinct: Sequence[Column], medians: dict[str, str],
+                       order: Sequence[str]) -> DataFrame:
+    """Plain aggregates, exact distinct counts and exact medians, combined per key.
 
-    Spark evaluates distinct counts by expanding every row once per distinct
-    column; mixed into the same aggregate as a median, the median's value
-    map would be built over the expanded rows too.  Kept apart, each
-    aggregate uses its own best plan: for one global row the distinct counts
-    are a scalar subquery, for keyed rows two aggregates on the same keys
-    are joined (one row per key on each side).
+    Each kind runs as its own aggregate with its own best plan: distinct
+    counts expand rows once per counted column, and exact medians come from
+    a value histogram that spreads a huge key over every reducer (see
+    :mod:`lanerates.operators.quantiles`).  For the one global row the extra
+    parts are scalar subqueries; for keyed rows they are joined on the keys,
+    one row per key on each side.
     """
     by = list(by)
-    if not distinct:
-        out = src.groupBy(*by).agg(*plain) if by else src.agg(*plain)
-    elif by:
-        out = src.groupBy(*by).agg(*plain).join(src.groupBy(*by).agg(*distinct), by, "inner")
-    else:
-        counts = src.select(F.struct(*distinct).alias("d")).scalar()
-        out = src.agg(*plain).withColumn("__d", counts).select("*", "__d.*").drop("__d")
-    return out.select(*by, *order)
+    out = src.groupBy(*by).agg(*plain) if by else src.agg(*plain)
+    if by:
+        if distinct:
+            out = out.join(src.groupBy(*by).agg(*distinct), by, "inner")
+        for name, value in medians.items():
+            out = out.join(median_table(src, value, name, by), by, "left")
+        return out.select(*by, *order)
+    extra = [F.col(f"__d.{c}") for c in
+             (src.select(*distinct).columns if distinct else [])]
+    if distinct:
+        out = out.withColumn("__d", src.select(F.struct(*distinct)).scalar())
+    for name, value in medians.items():
+        out = out.withColumn(name, median_table(src, value, name).select(name).scalar())
+    return out.select(*[F.col(c) for c in out.columns if c != "__d"], *extra).select(*order)
 
 
 _KPI_ORDER = ["records", "avg_rate", "median_km", "min_km", "max_km", "states", "pincodes",
@@ -71,7 +79,6 @@ def _kpi(src: DataFrame, by: Sequence[str], approx_accuracy: int | None,
     plain = [
         F.count(F.lit(1)).alias("records"),
         F.avg("rate").alias("avg_rate"),
-        _median("km", approx_accuracy).alias("median_km"),
         F.min("km").alias("min_km"),
         F.max("km").alias("max_km"),
         F.min("year").cast("int").alias("first_year"),
@@ -84,9 +91,10 @@ def _kpi(src: DataFrame, by: Sequence[str], approx_accuracy: int | None,
     distinct = [_distinct(c, approx_rsd).alias(name) for name, c in counted.items()]
     order = [c for c in _KPI_ORDER if c != "states" or "states" in counted]
     if approx_rsd is not None:
+        plain.append(_median("km", approx_accuracy).alias("median_km"))
         return (src.groupBy(*by).agg(*plain, *distinct) if by
                 else src.agg(*plain, *distinct)).select(*by, *order)
-    return aggregate_with_distincts(src, by, plain, distinct, order)
+    return combine_aggregates(src, by, plain, distinct, {"median_km": "km"}, order)
 
 
 def kpi_summary(clean: DataFrame, by: str | Sequence[str] = ()) -> DataFrame:
@@ -114,7 +122,6 @@ def approx_kpi_summary(clean: DataFrame, accuracy: int = 10_000,
 def _fleet_columns() -> list[Column]:
     return [
         F.avg("km").alias("mean_km"),
-        F.median("rate").alias("median_rate"),
         F.min("year").cast("int").alias("first_year"),
         F.max("year").cast("int").alias("last_year"),
     ]
@@ -127,7 +134,8 @@ def _active_states() -> list[Column]:
 def fleet_summary(clean: DataFrame) -> DataFrame:
     """Mean distance, median rate, year span and number of active origins."""
     order = ["mean_km", "median_rate", "first_year", "last_year", "active_states"]
-    return aggregate_with_distincts(clean, [], _fleet_columns(), _active_states(), order)
+    return combine_aggregates(clean, [], _fleet_columns(), _active_states(),
+                              {"median_rate": "rate"}, order)
 
 
 def insights_summary(clean: DataFrame) -> DataFrame:
@@ -136,7 +144,8 @@ def insights_summary(clean: DataFrame) -> DataFrame:
              *_fleet_columns()]
     order = ["r", "per_100km", "mean_km", "median_rate", "first_year", "last_year",
              "active_states"]
-    return aggregate_with_distincts(clean, [], plain, _active_states(), order)
+    return combine_aggregates(clean, [], plain, _active_states(), {"median_rate": "rate"},
+                              order)
 
 
 def report_labels(kpi: DataFrame) -> DataFrame:
@@ -160,13 +169,18 @@ def volume_by_state(clean: DataFrame, by: str | Sequence[str] = ()) -> DataFrame
 def median_by_capacity(clean: DataFrame, by: str | Sequence[str] = (),
                        approx_accuracy: int | None = None,
                        with_trips: bool = False) -> DataFrame:
-    """Median rate per truck-capacity label (per ``by`` key too, if given)."""
+    """Median rate per truck-capacity label (per ``by`` key too, if given).
+
+    ``trips`` (with ``with_trips``) counts the rows with a rate.
+    """
     keys = _keys(by) + ["truck_capacity"]
-    aggs = []
-    if with_trips:
-        aggs.append(F.count(F.lit(1)).alias("trips"))
-    aggs.append(_median("rate", approx_accuracy).alias("median_rate"))
-    return _non_null_keys(clean, keys).groupBy(*keys).agg(*aggs)
+    src = _non_null_keys(clean, keys)
+    if approx_accuracy is not None:
+        aggs = [F.count(F.lit(1)).alias("trips")] if with_trips else []
+        aggs.append(_median("rate", approx_accuracy).alias("median_rate"))
+        return src.groupBy(*keys).agg(*aggs)
+    table = median_table(src, "rate", "median_rate", keys, "trips" if with_trips else None)
+    return table.select(*keys, *(["trips"] if with_trips else []), "median_rate")
 
 
 def with_route(df: DataFrame) -> DataFrame:
