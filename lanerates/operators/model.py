@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanerates.functions.stats import pearson
+from lanerates.operators.lookup import join_lookup
+from lanerates.session import cut_lineage
 
 #: Model features and their display names.
 FEATURES = ("km", "state_code", "capacity_code", "l1_bid")
@@ -77,13 +79,18 @@ def split_column(bid_id: str = "bid_id") -> F.Column:
 
 
 def model_input(complete: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """Model rows: bid id, features, label and the train/test side."""
-    codes = codes if codes is not None else encode_categories(complete)
+    """Model rows: bid id, features, label and the train/test side.
+
+    Each code dictionary is joined through :func:`join_lookup`: stored,
+    counted and broadcast when small, so the bid rows are never shuffled by
+    label (the busiest origin would otherwise land in one task).
+    """
+    codes = cut_lineage(codes if codes is not None else encode_categories(complete))
     out = complete
     for column, code in CODED.items():
         lookup = codes.where(F.col("column_name") == column).select(
             F.col("value").alias(column), F.col("code").alias(code))
-        out = out.join(lookup, column, "inner")
+        out = join_lookup(out, lookup, column, "inner")
     return out.select("bid_id", "km", "state_code", "capacity_code", "l1_bid", "rate",
                       split_column().alias("split"))
 

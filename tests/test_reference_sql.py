@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from lanerates.plans import cleaning, distributions, series, summaries
+from lanerates.plans import cleaning, distributions, pricing, series, summaries
 
 CASES = {
     "clean_bids": (cleaning.clean_bids, cleaning.CLEAN_BIDS_SQL),
@@ -64,6 +64,8 @@ CASES.update({
     "lane_linear_forecasts": (series.lane_linear_forecasts, series.LANE_LINEAR_FORECASTS_SQL),
     "forecast_outlook": (series.forecast_outlook, series.FORECAST_OUTLOOK_SQL),
     "lane_outlook": (series.lane_outlook, series.LANE_OUTLOOK_SQL),
+    "encode_categories": (pricing.encode_categories, pricing.ENCODE_CATEGORIES_SQL),
+    "train_test_split": (pricing.train_test_split, pricing.TRAIN_TEST_SPLIT_SQL),
 })
 
 
