@@ -22,8 +22,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lanerates.operators.series import (
@@ -32,6 +31,7 @@ from lanerates.operators.series import (
     PERIOD,
     keyed,
     keys_of,
+    recent_points,
     spread_by_key,
     unkeyed,
 )
@@ -205,13 +205,13 @@ def holt_winters_forecast(weekly: DataFrame, by: str | Sequence[str] = (),
     """Twelve-week Holt-Winters forecasts with estimated smoothing, per series.
 
     Only series with at least 26 points are fitted, each on its last 104
-    points.  The weekly aggregate is shuffled by series key; one group is one
-    series, so its size is bounded by the week count, not by the bids.
+    points, which a window selects before any row reaches Python.  The
+    weekly aggregate is shuffled once by series key; one group is one series
+    of at most 104 points, whatever the number of bids behind it.
     """
     wk, keys = keyed(weekly, keys_of(by))
-    spread = spread_by_key(wk, keys)
-    counted = spread.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    eligible = counted.where(F.col("__n") >= FORECAST_MIN).select(*keys, "period_end", "value")
+    recent = recent_points(spread_by_key(wk, keys), keys, HISTORY, FORECAST_MIN)
+    eligible = recent.select(*keys, "period_end", "value")
     key_fields = [f for f in eligible.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + OUTPUT_FIELDS)
     key_list = list(keys)
