@@ -64,22 +64,26 @@ def tab_tables(selected: DataFrame, states: DataFrame,
 def refresh_dashboard(spark: SparkSession, bids: DataFrame, states: DataFrame,
                       state_names: DataFrame, out_dir: str, years: Sequence[int] = (),
                       origins: Sequence[str] = (), with_model: bool = True) -> DataFrame:
-    """Write all dashboard tables for the selection below ``out_dir``."""
+    """Write all dashboard tables for the selection below ``out_dir``.
+
+    ``out_dir`` must not exist yet: every table is a new folder below it, and
+    nothing already present is replaced.
+    """
     out_dir = out_dir.rstrip("/")
     clean_path = f"{out_dir}/clean_bids"
-    clean_bids(bids).write.mode("overwrite").parquet(clean_path)
+    clean_bids(bids).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     selected = filter_selection(clean, years, origins)
     written = []
     for name, table in tab_tables(selected, states, state_names).items():
         path = f"{out_dir}/{name}"
-        table.write.mode("overwrite").parquet(path)
+        table.write.parquet(path)
         written.append((name, path))
     if with_model:
         rows = model_rows(complete_cases(selected))
         trained = train_forest(spark, rows, FEATURES, ForestSettings(), f"{out_dir}/model")
         pred_path = f"{out_dir}/price_model"
-        trained.predictions.write.mode("overwrite").parquet(pred_path)
+        trained.predictions.write.parquet(pred_path)
         written += [("price_model", pred_path), ("model_metrics", trained.metrics_path),
                     ("feature_importance", trained.importances_path)]
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))

@@ -49,6 +49,8 @@ def train_forest(spark: SparkSession, rows: DataFrame, features: tuple[str, ...]
                  settings: ml.ForestSettings, out_dir: str) -> TrainedForest:
     """Fit the forest on the 'train' rows, score the 'test' rows, write the artefacts.
 
+    ``out_dir`` must not exist yet: nothing already there is replaced.
+
     The model rows are spread over at least the cluster's parallelism (tree
     training makes one pass per level, so an input packed into few files
     would idle most cores) and checkpointed once into the shared work
@@ -63,12 +65,11 @@ def train_forest(spark: SparkSession, rows: DataFrame, features: tuple[str, ...]
     test = rows.where(F.col("split") == "test")
     model = ml.fit_price_forest(train, features, settings)
     model_path = f"{out_dir}/model"
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     predictions = ml.score(model, test)
     metrics_path, importances_path = f"{out_dir}/metrics", f"{out_dir}/importances"
-    ml.model_metrics(predictions).write.mode("overwrite").parquet(metrics_path)
-    ml.feature_importance(spark, model, features).write.mode("overwrite").parquet(
-        importances_path)
+    ml.model_metrics(predictions).write.parquet(metrics_path)
+    ml.feature_importance(spark, model, features).write.parquet(importances_path)
     return TrainedForest(model, predictions, spark.read.parquet(metrics_path),
                          spark.read.parquet(importances_path), model_path, metrics_path,
                          importances_path)

@@ -10,7 +10,6 @@ cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,11 +80,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs_local(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
