@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanerates.functions.numeric import round_half_even
+from lanerates.operators.quantiles import median_table
 
 RATE_BINS = 50
 DISTANCE_BINS = 10
@@ -149,3 +150,19 @@ def rate_by_distance(clean: DataFrame, value: str = "km", measure: str = "rate",
     return agg.select(
         "bin", interval_label(F.col("bin_lo"), F.col("bin_hi")).alias("label"), "trips",
         "mean_rate", sem.alias("sem"), (sem * 1.96).alias("ci95"))
+
+
+def rate_by_capacity_and_distance(clean: DataFrame, value: str = "km", measure: str = "rate",
+                                  bins: int = DISTANCE_BINS) -> DataFrame:
+    """Trips and exact median rate per capacity label and distance bin.
+
+    Bins are those of :func:`distance_bins` over the whole input; only
+    non-empty (label, bin) cells appear.  The median comes from a value
+    histogram, so a dominant label spreads over every reducer.
+    """
+    binned = with_distance_bin(clean, value, bins).where(F.col("truck_capacity").isNotNull())
+    keys = ["truck_capacity", "bin", "bin_lo", "bin_hi"]
+    table = median_table(binned, measure, "median_rate", keys, "trips")
+    return table.select("truck_capacity", "bin",
+                        interval_label(F.col("bin_lo"), F.col("bin_hi")).alias("label"),
+                        "trips", "median_rate")

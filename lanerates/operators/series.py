@@ -87,6 +87,27 @@ def lane_weekly_median(clean: DataFrame, approx_accuracy: int | None = None) ->
                          approx_accuracy=approx_accuracy)
 
 
+def lane_bid_spread(clean: DataFrame) -> DataFrame:
+    """How contested each lane is, week by week.
+
+    Per route and week: the bids, how many carry a second- and a third-lowest
+    bid, and the exact median gap of those bids above the winning L1 bid.
+    Small gaps mean close competition; missing L2/L3 bids mean few bidders.
+    """
+    routed = (clean.withColumn("route", route_key())
+              .where(F.col("route").isNotNull() & F.col("ts").isNotNull())
+              .withColumn("period_end", week_end("ts"))
+              .withColumn("l2_gap", F.col("l2_bid") - F.col("l1_bid"))
+              .withColumn("l3_gap", F.col("l3_bid") - F.col("l1_bid")))
+    keys = ["route", "period_end"]
+    plain = [F.count(F.lit(1)).alias("bids"), F.count("l2_bid").alias("with_l2"),
+             F.count("l3_bid").alias("with_l3")]
+    out = routed.groupBy(*keys).agg(*plain)
+    for name, gap in (("median_l2_gap", "l2_gap"), ("median_l3_gap", "l3_gap")):
+        out = out.join(median_table(routed, gap, name, keys), keys, "left")
+    return out.select(*keys, "bids", "with_l2", "with_l3", "median_l2_gap", "median_l3_gap")
+
+
 def monthly_mean(clean: DataFrame, by: str | Sequence[str] = (), value: str = "rate") -> DataFrame:
     """Mean ``value`` per calendar month, every month from first to last kept.
 

@@ -111,6 +111,19 @@ FROM kfinal GROUP BY bin, bin_lo, bin_hi
 """)
 
 
+def capacity_distance_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Median rate per capacity label and distance bin."""
+    return binning.rate_by_capacity_and_distance(cleaned(spark, folder))
+
+
+CAPACITY_DISTANCE_MATRIX_SQL = with_clean(_DISTANCE_BINS_CTE + f"""
+SELECT truck_capacity, CAST(bin AS INTEGER) AS bin, {_LABEL} AS label, count(*) AS trips,
+       median(rate) AS median_rate
+FROM kfinal WHERE truck_capacity IS NOT NULL
+GROUP BY truck_capacity, bin, bin_lo, bin_hi
+""")
+
+
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise-complete Pearson r among distance, rate and the three bids."""
     return correlation.correlation_matrix(cleaned(spark, folder))

@@ -39,6 +39,11 @@ def approx_lane_weekly_median(spark: SparkSession, folder: str) -> DataFrame:
     return ts.lane_weekly_median(cleaned(spark, folder), approx_accuracy=APPROX_ACCURACY)
 
 
+def lane_bid_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly competition per route: L2/L3 coverage and median gaps above L1."""
+    return ts.lane_bid_spread(cleaned(spark, folder))
+
+
 def series_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the weekly series can be decomposed and forecast."""
     return ts.series_eligibility(_weekly(spark, folder))
@@ -164,6 +169,14 @@ WEEKLY_MEDIAN_SQL = with_clean(_WEEKLY + "\nSELECT period_end, value FROM weekly
 
 LANE_WEEKLY_MEDIAN_SQL = with_clean(_LANES + "\nSELECT route, period_end, value, bids FROM weekly")
 
+LANE_BID_SPREAD_SQL = with_clean("""
+SELECT route, week_end AS period_end, count(*) AS bids, count(l2_bid) AS with_l2,
+       count(l3_bid) AS with_l3, median(l2_bid - l1_bid) AS median_l2_gap,
+       median(l3_bid - l1_bid) AS median_l3_gap
+FROM routed WHERE route IS NOT NULL AND ts IS NOT NULL
+GROUP BY route, week_end
+""")
+
 _ELIGIBILITY = """
 SELECT {keys} weeks, weeks >= 104 AS can_decompose, weeks >= 26 AS can_forecast,
        CAST(CASE WHEN weeks >= 26 THEN least(52, least(weeks, 104) // 2) END AS INTEGER) AS season

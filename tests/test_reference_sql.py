@@ -65,6 +65,9 @@ CASES.update({
     "forecast_outlook": (series.forecast_outlook, series.FORECAST_OUTLOOK_SQL),
     "lane_outlook": (series.lane_outlook, series.LANE_OUTLOOK_SQL),
     "encode_categories": (pricing.encode_categories, pricing.ENCODE_CATEGORIES_SQL),
+    "capacity_distance_matrix": (distributions.capacity_distance_matrix,
+                                 distributions.CAPACITY_DISTANCE_MATRIX_SQL),
+    "lane_bid_spread": (series.lane_bid_spread, series.LANE_BID_SPREAD_SQL),
     "train_test_split": (pricing.train_test_split, pricing.TRAIN_TEST_SPLIT_SQL),
 })
 
