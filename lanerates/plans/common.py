@@ -57,6 +57,12 @@ WITH normalized AS (
 """
 
 
-def with_clean(body: str) -> str:
-    """Reference SQL: the cleaning CTEs followed by a job's own query."""
-    return CLEAN_BIDS_CTE + body.strip() + "\n"
+def with_clean(body: str, recursive: bool = False) -> str:
+    """Reference SQL: the cleaning CTEs followed by a job's own query.
+
+    ``recursive`` opens the CTE list with ``WITH RECURSIVE`` for a job that
+    iterates (such as a smoothing recursion).
+    """
+    head = CLEAN_BIDS_CTE.replace("WITH normalized", "WITH RECURSIVE normalized", 1) \
+        if recursive else CLEAN_BIDS_CTE
+    return head + body.strip() + "\n"

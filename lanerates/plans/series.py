@@ -320,6 +320,54 @@ FROM joined
 """
 
 
+def _holt_winters(keys: str, bands: bool) -> str:
+    """Fixed-smoothing Holt-Winters as a recursive CTE, one step per iteration."""
+    sel = f"{keys}, " if keys else ""
+    group = f"GROUP BY {keys}" if keys else ""
+    join = f"USING ({keys})" if keys else "ON TRUE"
+    tail = ("""forecast,
+       greatest(forecast - 1.96 * sigma, 0) AS lower95, forecast + 1.96 * sigma AS upper95,
+       greatest(forecast - 0.67 * sigma, 0) AS lower50, forecast + 0.67 * sigma AS upper50"""
+            if bands else "CAST(last + 7 * step AS DATE) AS period_end, forecast, sse")
+    return _positions(keys) + f"""
+, series AS (
+  SELECT {sel}list(value ORDER BY i) AS y, max(n) AS n, max(m) AS m, max(period_end) AS last
+  FROM recent {group}
+), start AS (
+  SELECT *, list_avg(y[1:m]) AS l0, (list_avg(y[m + 1:2 * m]) - list_avg(y[1:m])) / m AS b0
+  FROM series
+), seeded AS (
+  SELECT *, list_transform(y[1:m], lambda x: x - l0) AS s0 FROM start
+), hw AS (
+  SELECT {sel}0 AS t, l0 AS l, b0 AS b, s0 AS s, CAST(0 AS DOUBLE) AS r_sum,
+         CAST(0 AS DOUBLE) AS r_sq FROM seeded
+  UNION ALL
+  SELECT {', '.join(f'h.{k.strip()}' for k in keys.split(',')) + ', ' if keys else ''}h.t + 1,
+         0.3 * (z.y[h.t + 1] - h.s[h.t + 1]) + 0.7 * (h.l + h.b),
+         0.1 * ((0.3 * (z.y[h.t + 1] - h.s[h.t + 1]) + 0.7 * (h.l + h.b)) - h.l) + 0.9 * h.b,
+         list_append(h.s, 0.2 * (z.y[h.t + 1] - h.l - h.b) + 0.8 * h.s[h.t + 1]),
+         h.r_sum + (z.y[h.t + 1] - (h.l + h.b + h.s[h.t + 1])),
+         h.r_sq + (z.y[h.t + 1] - (h.l + h.b + h.s[h.t + 1])) ** 2
+  FROM hw h JOIN seeded z {join}
+  WHERE h.t < z.n
+), final AS (
+  SELECT h.*, z.n, z.last, r_sq AS sse,
+         sqrt(greatest(r_sq / z.n - (r_sum / z.n) ** 2, 0)) AS sigma
+  FROM hw h JOIN seeded z {join} WHERE h.t = z.n
+), steps AS (
+  SELECT {sel}CAST(step AS INTEGER) AS step, last, sse, sigma, l + step * b + s[n + step] AS forecast
+  FROM final, (SELECT range AS step FROM range(1, 13))
+)
+SELECT {sel}CAST(step AS INTEGER) AS step, {tail} FROM steps
+"""
+
+
+HOLT_WINTERS_FIXED_SQL = with_clean(_WEEKLY + _holt_winters("", False), recursive=True)
+
+LANE_HOLT_WINTERS_FIXED_SQL = with_clean(_LANES + _holt_winters("route", False), recursive=True)
+
+FORECAST_BANDS_SQL = with_clean(_WEEKLY + _holt_winters("", True), recursive=True)
+
 FORECAST_OUTLOOK_SQL = with_clean(_WEEKLY + _outlook(""))
 
 LANE_OUTLOOK_SQL = with_clean(_LANES + _outlook("route"))

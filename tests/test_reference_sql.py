@@ -68,6 +68,10 @@ CASES.update({
     "capacity_distance_matrix": (distributions.capacity_distance_matrix,
                                  distributions.CAPACITY_DISTANCE_MATRIX_SQL),
     "lane_bid_spread": (series.lane_bid_spread, series.LANE_BID_SPREAD_SQL),
+    "holt_winters_fixed": (series.holt_winters_fixed, series.HOLT_WINTERS_FIXED_SQL),
+    "lane_holt_winters_fixed": (series.lane_holt_winters_fixed,
+                                series.LANE_HOLT_WINTERS_FIXED_SQL),
+    "forecast_bands": (series.forecast_bands, series.FORECAST_BANDS_SQL),
     "train_test_split": (pricing.train_test_split, pricing.TRAIN_TEST_SPLIT_SQL),
 })
 
