@@ -21,7 +21,7 @@ unbounded distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanerates.functions.numeric import missing_to_null
@@ -46,34 +46,59 @@ def normalize_missing(bids: DataFrame) -> DataFrame:
     ])
 
 
-def _cleaning_stats(rated: DataFrame, approx_accuracy: int | None):
+def drop_missing_rate(bids: DataFrame, rate: str = "rate") -> DataFrame:
+    """Step 1: NaN to null everywhere, then drop rows without a rate."""
+    return normalize_missing(bids).where(F.col(rate).isNotNull())
+
+
+def _median_of(df: DataFrame, column: str, approx_accuracy: int | None) -> Column:
     if approx_accuracy is None:
-        km_fill = median_table(rated, "km", "m").select("m").scalar()
-        trim = quantile_table(rated, "rate", {"lo": TRIM_LOW, "hi": TRIM_HIGH})
-        bounds = trim.select(F.array("lo", "hi")).scalar()
+        return median_table(df, column, "m").select("m").scalar()
+    return df.select(
+        F.percentile_approx(column, F.lit(0.5), F.lit(approx_accuracy))).scalar().cast("double")
+
+
+def impute_median(df: DataFrame, column: str = "km",
+                  approx_accuracy: int | None = None) -> DataFrame:
+    """Step 2: fill nulls of ``column`` with its median over ``df``.
+
+    The median is one scalar subquery (exact from a value histogram, or a
+    sketch with ``approx_accuracy``); every row reads it as a constant.
+    """
+    return df.withColumn(column, F.coalesce(F.col(column), _median_of(df, column,
+                                                                         approx_accuracy)))
+
+
+def fill_from_column(df: DataFrame, target: str = "l1_bid", source: str = "rate") -> DataFrame:
+    """Step 3: fill nulls of ``target`` with the same row's ``source``."""
+    return df.withColumn(target, F.coalesce(F.col(target), F.col(source)))
+
+
+def trim_quantiles(df: DataFrame, column: str = "rate", low: float = TRIM_LOW,
+                   high: float = TRIM_HIGH, approx_accuracy: int | None = None) -> DataFrame:
+    """Step 4: keep rows whose ``column`` lies within its ``low``..``high`` quantiles.
+
+    Bounds are inclusive and linearly interpolated, computed over ``df`` as
+    one scalar subquery.
+    """
+    if approx_accuracy is None:
+        table = quantile_table(df, column, {"lo": low, "hi": high})
+        bounds = table.select(F.array("lo", "hi")).scalar()
     else:
-        km_fill = rated.select(
-            F.percentile_approx("km", F.lit(0.5), F.lit(approx_accuracy))
-        ).scalar().cast("double")
-        bounds = rated.select(
-            F.percentile_approx("rate", F.array(F.lit(TRIM_LOW), F.lit(TRIM_HIGH)),
-                                F.lit(approx_accuracy))
-        ).scalar()
-    return km_fill, bounds[0], bounds[1]
+        bounds = df.select(F.percentile_approx(column, F.array(F.lit(low), F.lit(high)),
+                                               F.lit(approx_accuracy))).scalar()
+    return df.where(F.col(column).between(bounds[0], bounds[1]))
+
+
+def derive_year(df: DataFrame, ts: str = "ts") -> DataFrame:
+    """Step 5: add the calendar year of ``ts`` (null when ``ts`` is null)."""
+    return df.withColumn("year", F.year(ts).cast("int"))
 
 
 def _clean(bids: DataFrame, approx_accuracy: int | None) -> DataFrame:
-    rated = normalize_missing(bids).where(F.col("rate").isNotNull())
-    km_fill, low, high = _cleaning_stats(rated, approx_accuracy)
-    filled = {
-        "km": F.coalesce(F.col("km"), km_fill).alias("km"),
-        "l1_bid": F.coalesce(F.col("l1_bid"), F.col("rate")).alias("l1_bid"),
-    }
-    return (
-        rated.where(F.col("rate").between(low, high))
-        .select(*[filled.get(c, F.col(c)) for c in rated.columns],
-                F.year("ts").cast("int").alias("year"))
-    )
+    rated = drop_missing_rate(bids)
+    filled = fill_from_column(impute_median(rated, "km", approx_accuracy), "l1_bid", "rate")
+    return derive_year(trim_quantiles(filled, "rate", approx_accuracy=approx_accuracy))
 
 
 def clean_bids(bids: DataFrame) -> DataFrame:

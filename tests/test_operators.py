@@ -354,3 +354,15 @@ def test_empty_kpi_row(spark):
     df = cleaning.clean_bids(bids(spark, [{"rate": 1.0}]).where("rate > 5"))
     k = summaries.kpi_summary(df).first()
     assert (k.records, k.states, k.pincodes, k.avg_rate, k.first_year) == (0, 0, 0, None, None)
+
+
+def test_cleaning_steps_compose(spark):
+    df = bids(spark, [{"rate": float(r), "km": k} for r, k in
+                      [(10, 1.0), (20, None), (30, 3.0), (40, 4.0), (50, 10.0)]])
+    filled = cleaning.impute_median(df, "km").orderBy("rate").collect()
+    assert filled[1].km == 3.5
+    kept = cleaning.trim_quantiles(df, "rate", 0.25, 0.75).orderBy("rate").collect()
+    assert [r.rate for r in kept] == [20.0, 30.0, 40.0]
+    l1 = cleaning.fill_from_column(df, "l1_bid", "rate").collect()
+    assert all(r.l1_bid == r.rate for r in l1)
+    assert cleaning.derive_year(df).first().year is None
