@@ -21,7 +21,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanerates.operators.series import keyed, keys_of, recent_points, spread_by_key, unkeyed
+from lanerates.operators.series import (
+    keyed,
+    keys_of,
+    positions,
+    recent_points,
+    spread_by_key,
+    unkeyed,
+)
 
 STEPS = 12
 #: Normal quantiles of the 95% and 50% bands.
@@ -191,3 +198,34 @@ def with_outlook(forecast: DataFrame, by: str | Sequence[str],
     outlook = (F.when(change > threshold, "Rising").when(change < -threshold, "Falling")
                .otherwise("Stable"))
     return forecast.withColumn("change_pct", change).withColumn("outlook", outlook)
+
+
+def backtest_forecasts(weekly: DataFrame, by: str | Sequence[str] = (),
+                       horizon: int = STEPS) -> DataFrame:
+    """Forecast error per series and method on the last ``horizon`` points held out.
+
+    Each series is cut before its last ``horizon`` points (positions, as
+    everywhere); the straight-line-plus-last-cycle and the fixed-smoothing
+    Holt-Winters forecasts are made from the rest and compared step by step
+    with the held-out values.  Series need ``26 + horizon`` points.  Returns
+    ``steps``, ``mae``, ``mape`` (mean absolute percentage error, skipping
+    zero actuals) and ``rmse`` per series and method.
+    """
+    wk, keys = keyed(weekly, keys_of(by))
+    pos = positions(spread_by_key(wk, keys), keys)
+    cut = F.col("n") - horizon
+    train = pos.where(F.col("i") < cut).select(*keys, "period_end", "value")
+    actual = pos.where(F.col("i") >= cut).select(
+        *keys, (F.col("i") - cut + 1).cast("int").alias("step"), F.col("value").alias("actual"))
+    linear = (linear_seasonal_forecast(train, keys, with_method=False)
+              .select(*keys, "step", "forecast", F.lit("linear").alias("method")))
+    fixed = (holt_winters_fixed(train, keys)
+             .select(*keys, "step", "forecast", F.lit("holt_winters_fixed").alias("method")))
+    err = F.col("forecast") - F.col("actual")
+    scored = linear.unionByName(fixed).join(actual, [*keys, "step"], "inner")
+    out = scored.groupBy(*keys, "method").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg(F.abs(err)).alias("mae"),
+        (F.avg(F.try_divide(F.abs(err), F.abs(F.col("actual")))) * 100).alias("mape"),
+        F.sqrt(F.avg(err * err)).alias("rmse"))
+    return unkeyed(out)

@@ -125,6 +125,12 @@ def lane_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast_outlook(lanes, fc.linear_seasonal_forecast(lanes, "route"), "route")
 
 
+def lane_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and method, the error of forecasting its last 12 weekly points."""
+    lanes = _lanes(spark, folder).select("route", "period_end", "value")
+    return fc.backtest_forecasts(lanes, "route")
+
+
 def holt_winters_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Holt-Winters forecast of the weekly series with estimated smoothing."""
     return hw.holt_winters_forecast(_weekly(spark, folder)).drop("current")

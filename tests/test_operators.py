@@ -366,3 +366,27 @@ def test_cleaning_steps_compose(spark):
     l1 = cleaning.fill_from_column(df, "l1_bid", "rate").collect()
     assert all(r.l1_bid == r.rate for r in l1)
     assert cleaning.derive_year(df).first().year is None
+
+
+def test_backtest_matches_direct_forecasts(spark):
+    rng = np.random.default_rng(11)
+    ya = list(800 + 4 * np.arange(50) + rng.normal(0, 20, 50))
+    yb = list(900 + rng.normal(0, 20, 30))
+    both = weekly(spark, ya, key="A").unionByName(weekly(spark, yb, key="B"))
+    rows = {(r.route, r.method): r for r in forecast.backtest_forecasts(both, "route").collect()}
+    assert {k[0] for k in rows} == {"A"}
+    train, held = np.array(ya[:-12]), np.array(ya[-12:])
+    fc, _, _ = _hw_reference(list(train))
+    hw = rows[("A", "holt_winters_fixed")]
+    assert hw.steps == 12
+    assert hw.mae == pytest.approx(np.mean(np.abs(fc - held)), rel=1e-9)
+    assert hw.rmse == pytest.approx(np.sqrt(np.mean((fc - held) ** 2)), rel=1e-9)
+    n = len(train)
+    t = np.arange(n)
+    b, a = np.polyfit(t, train, 1)
+    e = train - (a + b * t)
+    m = min(52, n // 2)
+    lin = np.array([a + b * (n + h - 1) + e[n - m + h - 1] for h in range(1, 13)])
+    assert rows[("A", "linear")].mae == pytest.approx(np.mean(np.abs(lin - held)), rel=1e-9)
+    assert rows[("A", "linear")].mape == pytest.approx(
+        100 * np.mean(np.abs(lin - held) / np.abs(held)), rel=1e-9)
