@@ -31,7 +31,7 @@ from lanerates.operators.cleaning import clean_bids, complete_cases
 from lanerates.operators.geo import state_volume_dense
 from lanerates.operators.model import FEATURES, ForestSettings
 from lanerates.operators.selection import filter_selection
-from lanerates.plans.pricing import model_rows, train_forest
+from lanerates.plans.pricing import train_forest
 
 
 def tab_tables(selected: DataFrame, states: DataFrame,
@@ -80,8 +80,8 @@ def refresh_dashboard(spark: SparkSession, bids: DataFrame, states: DataFrame,
         table.write.parquet(path)
         written.append((name, path))
     if with_model:
-        rows = model_rows(complete_cases(selected))
-        trained = train_forest(spark, rows, FEATURES, ForestSettings(), f"{out_dir}/model")
+        trained = train_forest(spark, complete_cases(selected), FEATURES, ForestSettings(),
+                               f"{out_dir}/model")
         pred_path = f"{out_dir}/price_model"
         trained.predictions.write.parquet(pred_path)
         written += [("price_model", pred_path), ("model_metrics", trained.metrics_path),

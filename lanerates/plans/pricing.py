@@ -45,22 +45,21 @@ def model_rows(complete: DataFrame) -> DataFrame:
     return ml.model_input(complete, ml.encode_categories(complete))
 
 
-def train_forest(spark: SparkSession, rows: DataFrame, features: tuple[str, ...],
+def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str, ...],
                  settings: ml.ForestSettings, out_dir: str) -> TrainedForest:
-    """Fit the forest on the 'train' rows, score the 'test' rows, write the artefacts.
+    """Code, split and fit the forest on complete cleaned bids; write the artefacts.
 
+    The complete cases are spread over at least the cluster's parallelism
+    (tree training makes one pass per level, so an input packed into few
+    files would idle most cores) and stored once in the shared work folder.
+    Codes, the split, training and scoring all read that stored table, so
+    cleaning runs once and an executor loss costs one partition.
     ``out_dir`` must not exist yet: nothing already there is replaced.
-
-    The model rows are spread over at least the cluster's parallelism (tree
-    training makes one pass per level, so an input packed into few files
-    would idle most cores) and checkpointed once into the shared work
-    folder: training passes and scoring read a stored table instead of
-    re-running cleaning, and an executor loss costs one partition.
     """
     parallelism = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism, "bid_id")
-    rows = cut_lineage(rows)
+    if complete.rdd.getNumPartitions() < parallelism:
+        complete = complete.repartition(parallelism, "bid_id")
+    rows = model_rows(cut_lineage(complete))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = ml.fit_price_forest(train, features, settings)
@@ -81,7 +80,8 @@ def train_price_model(spark: SparkSession, folder: str,
     """Train the price forest on a table folder's complete cleaned bids (memoised)."""
     key = (spark.sparkContext.applicationId, folder, features, settings)
     if key not in _FITTED:
-        _FITTED[key] = train_forest(spark, _model_rows(spark, folder), features, settings,
+        complete = complete_cases(cleaned(spark, folder))
+        _FITTED[key] = train_forest(spark, complete, features, settings,
                                     new_path(spark, "price_model"))
     return _FITTED[key]
 
