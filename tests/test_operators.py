@@ -30,7 +30,11 @@ BID_SCHEMA = T.StructType([
 
 
 def bids(spark, rows):
-    """Bid rows from partial dicts; missing fields are null."""
+    """Bid rows from partial dicts; missing fields are null.
+
+    All rows in these tests are made up for the test: places, rates and
+    distances are invented.
+    """
     names = BID_SCHEMA.fieldNames()
     full = []
     for i, r in enumerate(rows):

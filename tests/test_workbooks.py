@@ -71,6 +71,7 @@ def make_workbook(path, rows, sheet_name="Bids", shared=True, date1904=False, ex
             zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{NS}">{items}</sst>')
 
 
+# A made-up bid row for the test: invented origin, city, postcode and amounts.
 T0 = dt.datetime(2023, 5, 1, 8, 30, 15)
 ROW = [T0, 25000.0, 640.0, 25100.0, 25500.0, None, "KORVANA", "Kesarganj, DH", "713001", "9 MT"]
 
