@@ -46,20 +46,24 @@ def band_columns(forecast: Column, sigma: Column) -> list[Column]:
 
 
 def linear_seasonal_forecast(weekly: DataFrame, by: str | Sequence[str] = (),
-                             steps: int = STEPS, with_method: bool = True) -> DataFrame:
+                             steps: int = STEPS, with_method: bool = True,
+                             with_current: bool = False) -> DataFrame:
     """Forecast ``a + b * t`` plus the residual one season before each step.
 
     The line is fitted by least squares over the last ``n`` points; the
     residuals of the last ``m`` points are repeated forward (``m >= 13``, so
     twelve steps never wrap), and the band width is the population standard
     deviation of all residuals.  Everything is a window over one series.
+    ``with_current`` adds each series' last observed value, which is all an
+    outlook needs besides the forecasts (see :func:`outlook_from_forecast`).
     """
     wk, keys = keyed(weekly, keys_of(by))
     recent = recent_points(wk, keys).withColumn("t", F.col("i").cast("double"))
     whole = Window.partitionBy(*keys)
     fit = (recent.withColumn("a", F.regr_intercept("value", "t").over(whole))
            .withColumn("b", F.regr_slope("value", "t").over(whole))
-           .withColumn("last", F.max("period_end").over(whole)))
+           .withColumn("last", F.max("period_end").over(whole))
+           .withColumn("current", F.max_by("value", "i").over(whole)))
     resid = fit.withColumn("e", F.col("value") - (F.col("a") + F.col("b") * F.col("t")))
     resid = resid.withColumn("sigma", F.stddev_pop("e").over(whole))
     start = F.col("n") - F.col("m")
@@ -68,11 +72,13 @@ def linear_seasonal_forecast(weekly: DataFrame, by: str | Sequence[str] = (),
     forecast = F.col("a") + F.col("b") * (F.col("n") + step - 1) + F.col("e")
     out = ahead.select(*keys, step.alias("step"),
                        F.date_add("last", step * 7).alias("period_end"),
-                       forecast.alias("forecast"), "sigma")
+                       forecast.alias("forecast"), "sigma", "current")
     cols = [*keys, "step", "period_end", "forecast",
             *band_columns(F.col("forecast"), F.col("sigma"))]
     if with_method:
         cols.append(F.lit("linear").alias("method"))
+    if with_current:
+        cols.append("current")
     return unkeyed(out.select(*cols))
 
 
@@ -184,6 +190,29 @@ def forecast_outlook(weekly: DataFrame, forecast: DataFrame,
                                  outlook.alias("outlook"), "forecast_high", "forecast_low"))
 
 
+def _outlook_columns(current: Column, final: Column, threshold: float) -> list[Column]:
+    change = F.try_divide(final - current, current) * 100
+    outlook = (F.when(change > threshold, "Rising").when(change < -threshold, "Falling")
+               .otherwise("Stable"))
+    return [change.alias("change_pct"), outlook.alias("outlook")]
+
+
+def outlook_from_forecast(forecast: DataFrame, by: str | Sequence[str] = (),
+                          threshold: float = 3.0) -> DataFrame:
+    """One outlook row per series from forecast rows carrying ``current``.
+
+    A single grouping of the (at most twelve) forecast rows per series; the
+    weekly series is not read again.
+    """
+    fc, keys = keyed(forecast, keys_of(by))
+    per_series = fc.groupBy(*keys).agg(
+        F.max("current").alias("current"), F.max_by("forecast", "step").alias("final"),
+        F.max("forecast").alias("forecast_high"), F.min("forecast").alias("forecast_low"))
+    return unkeyed(per_series.select(
+        *keys, "current", *_outlook_columns(F.col("current"), F.col("final"), threshold),
+        "forecast_high", "forecast_low"))
+
+
 def with_outlook(forecast: DataFrame, by: str | Sequence[str],
                  threshold: float = 3.0) -> DataFrame:
     """Add the outlook columns to forecast rows that carry their series' ``current`` value.

@@ -32,12 +32,17 @@ from lanerates.operators.geo import state_volume_dense
 from lanerates.operators.model import FEATURES, ForestSettings
 from lanerates.operators.selection import filter_selection
 from lanerates.plans.pricing import train_forest
+from lanerates.session import cut_lineage
 
 
 def tab_tables(selected: DataFrame, states: DataFrame,
                state_names: DataFrame) -> dict[str, DataFrame]:
-    """Every tab's tables (except the model's) over the selected cleaned rows."""
-    weekly = ts.weekly_median(selected).select("period_end", "value")
+    """Every tab's tables (except the model's) over the selected cleaned rows.
+
+    The weekly series behind the four forecast-tab tables is stored once in
+    the shared work folder and read by each of them.
+    """
+    weekly = cut_lineage(ts.weekly_median(selected).select("period_end", "value"))
     hw = holt_winters.holt_winters_forecast(weekly)
     kpi = ops.kpi_summary(selected)
     return {
@@ -51,9 +56,9 @@ def tab_tables(selected: DataFrame, states: DataFrame,
         "top_capacities": ops.top_capacities(selected),
         "rate_by_distance": binning.rate_by_distance(selected),
         "seasonal_decompose": ts.seasonal_decompose(weekly),
-        "holt_winters_forecast": hw,
+        "holt_winters_forecast": hw.drop("current"),
         "moving_average": ts.moving_average(weekly),
-        "forecast_outlook": forecast.forecast_outlook(weekly, hw),
+        "forecast_outlook": forecast.outlook_from_forecast(hw),
         "preview_earliest": quality.preview_earliest(selected),
         "missing_profile": quality.missing_profile(selected),
         "correlation_matrix": correlation.correlation_matrix(selected),

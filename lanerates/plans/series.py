@@ -115,14 +115,15 @@ def lane_linear_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Current rate, change to week 12 and direction of the weekly series."""
-    weekly = _weekly(spark, folder)
-    return fc.forecast_outlook(weekly, fc.linear_seasonal_forecast(weekly))
+    return fc.outlook_from_forecast(
+        fc.linear_seasonal_forecast(_weekly(spark, folder), with_current=True))
 
 
 def lane_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Direction of the next twelve weeks per forecastable route."""
     lanes = _lanes(spark, folder).select("route", "period_end", "value")
-    return fc.forecast_outlook(lanes, fc.linear_seasonal_forecast(lanes, "route"), "route")
+    return fc.outlook_from_forecast(
+        fc.linear_seasonal_forecast(lanes, "route", with_current=True), "route")
 
 
 def lane_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
