@@ -44,30 +44,24 @@ def _distinct(c: str, approx_rsd: float | None) -> Column:
 def combine_aggregates(src: DataFrame, by: Sequence[str], plain: Sequence[Column],
                        distinct: Sequence[Column], medians: dict[str, str],
                        order: Sequence[str]) -> DataFrame:
-    """Plain aggregates, exact distinct counts and exact medians, combined per key.
-
-    Each kind runs as its own aggregate with its own best plan: distinct
-    counts expand rows once per counted column, and exact medians come from
-    a value histogram that spreads a huge key over every reducer (see
-    :mod:`lanerates.operators.quantiles`).  For the one global row the extra
-    parts are scalar subqueries; for keyed rows they are joined on the keys,
-    one row per key on each side.
+    """Plain aggregates and exact distinct counts in one pass, exact medians in another.
+
+    Exact medians come from a value histogram that spreads a huge key over
+    every reducer (see :mod:`lanerates.operators.quantiles`); kept out of the
+    distinct counts' row expansion, each pass uses its best plan, and the
+    table is read twice in all.  For the one global row a median is a scalar
+    subquery; for keyed rows it is joined on the keys (one row per key on
+    each side).
     """
     by = list(by)
-    out = src.groupBy(*by).agg(*plain) if by else src.agg(*plain)
-    if by:
-        if distinct:
-            out = out.join(src.groupBy(*by).agg(*distinct), by, "inner")
-        for name, value in medians.items():
-            out = out.join(median_table(src, value, name, by), by, "left")
-        return out.select(*by, *order)
-    extra = [F.col(f"__d.{c}") for c in
-             (src.select(*distinct).columns if distinct else [])]
-    if distinct:
-        out = out.withColumn("__d", src.select(F.struct(*distinct)).scalar())
+    aggs = [*plain, *distinct]
+    out = src.groupBy(*by).agg(*aggs) if by else src.agg(*aggs)
     for name, value in medians.items():
-        out = out.withColumn(name, median_table(src, value, name).select(name).scalar())
-    return out.select(*[F.col(c) for c in out.columns if c != "__d"], *extra).select(*order)
+        if by:
+            out = out.join(median_table(src, value, name, by), by, "left")
+        else:
+            out = out.withColumn(name, median_table(src, value, name).select(name).scalar())
+    return out.select(*by, *order)
 
 
 _KPI_ORDER = ["records", "avg_rate", "median_km", "min_km", "max_km", "states", "pincodes",
