@@ -29,6 +29,7 @@ from lanerates.operators.series import (
     spread_by_key,
     unkeyed,
 )
+from lanerates.session import cut_lineage
 
 STEPS = 12
 #: Normal quantiles of the 95% and 50% bands.
@@ -239,9 +240,13 @@ def backtest_forecasts(weekly: DataFrame, by: str | Sequence[str] = (),
     with the held-out values.  Series need ``26 + horizon`` points.  Returns
     ``steps``, ``mae``, ``mape`` (mean absolute percentage error, skipping
     zero actuals) and ``rmse`` per series and method.
+
+    The positioned weekly series feeds three branches (two training inputs
+    and the held-out values), so it is stored once in the shared work folder
+    (an eager step) instead of being recomputed from the bids three times.
     """
     wk, keys = keyed(weekly, keys_of(by))
-    pos = positions(spread_by_key(wk, keys), keys)
+    pos = cut_lineage(positions(spread_by_key(wk, keys), keys))
     cut = F.col("n") - horizon
     train = pos.where(F.col("i") < cut).select(*keys, "period_end", "value")
     actual = pos.where(F.col("i") >= cut).select(
