@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanerates.operators.lookup import join_lookup
+from lanerates.session import cut_lineage
 from lanerates.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -111,7 +112,8 @@ def judge(documents: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO
     total = F.aggregate(grams_of("hashes"), F.lit(0.0), lambda acc, gram: acc + F.get(table, bucket_of(gram)))
     ratio = total / F.greatest(2 * F.size("hashes"), F.lit(1))
     ruled = with_rules(documents).withColumn("ratio", ratio).drop("hashes")
-    return ruled.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio))
+    # Stored, since a caller's filter would otherwise be rewritten into many copies of the measures.
+    return cut_lineage(ruled.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= min_ratio)))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
