@@ -157,7 +157,7 @@ def spread_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    parallelism = max(spark.sparkContext.defaultParallelism * 2, min(shuffle, 4096))
+    parallelism = max(spark.sparkContext.defaultParallelism * 2, shuffle)
     return df.repartition(parallelism, *keys)
 
 

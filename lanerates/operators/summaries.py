@@ -103,7 +103,7 @@ def kpi_summary(clean: DataFrame, by: str | Sequence[str] = ()) -> DataFrame:
 
 
 def approx_kpi_summary(clean: DataFrame, accuracy: int = 10_000,
-                       rsd: float = 0.02) -> DataFrame:
+                       rsd: float = 0.01) -> DataFrame:
     """:func:`kpi_summary` with a sketch median and HyperLogLog++ distinct counts.
 
     Counts, sums, extremes and the year span stay exact; the sketches have a

@@ -33,33 +33,35 @@ class TrainedForest:
     importances_path: str
 
 
-_FITTED: dict[tuple, TrainedForest] = {}
 
 
 def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
     return model_rows(complete_cases(cleaned(spark, folder)))
 
 
+#: Partitions of the forest's input.
+FOREST_PARTITIONS = 32
+
+
 def model_rows(complete: DataFrame) -> DataFrame:
     """Coded, split model rows of complete cleaned bids."""
     return ml.model_input(complete, ml.encode_categories(complete))
 
 
 def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str, ...],
-                 settings: ml.ForestSettings, out_dir: str) -> TrainedForest:
+                 settings: ml.ForestSettings, out_dir: str,
+                 partitions: int = FOREST_PARTITIONS) -> TrainedForest:
     """Code, split and fit the forest on complete cleaned bids; write the artefacts.
 
-    The complete cases are spread over at least the cluster's parallelism
-    (tree training makes one pass per level, so an input packed into few
-    files would idle most cores) and stored once in the shared work folder.
+    The complete cases are spread by bid_id over ``partitions`` partitions and
+    stored once in the shared work folder.  The number is fixed because the
+    trees' row samples depend on it: the same bids give the same forest on any
+    cluster.  Raise it with the table, so that a partition fits in memory.
     Codes, the split, training and scoring all read that stored table, so
     cleaning runs once and an executor loss costs one partition.
     ``out_dir`` must not exist yet: nothing already there is replaced.
     """
-    parallelism = spark.sparkContext.defaultParallelism
-    if complete.rdd.getNumPartitions() < parallelism:
-        complete = complete.repartition(parallelism, "bid_id")
-    rows = model_rows(cut_lineage(complete))
+    rows = model_rows(cut_lineage(complete.repartition(partitions, "bid_id")))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = ml.fit_price_forest(train, features, settings)
@@ -77,13 +79,9 @@ def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str,
 def train_price_model(spark: SparkSession, folder: str,
                       features: tuple[str, ...] = ml.FEATURES,
                       settings: ml.ForestSettings = ml.ForestSettings()) -> TrainedForest:
-    """Train the price forest on a table folder's complete cleaned bids (memoised)."""
-    key = (spark.sparkContext.applicationId, folder, features, settings)
-    if key not in _FITTED:
-        complete = complete_cases(cleaned(spark, folder))
-        _FITTED[key] = train_forest(spark, complete, features, settings,
-                                    new_path(spark, "price_model"))
-    return _FITTED[key]
+    """Train the price forest on a table folder's complete cleaned bids, as they are now."""
+    complete = complete_cases(cleaned(spark, folder))
+    return train_forest(spark, complete, features, settings, new_path(spark, "price_model"))
 
 
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:

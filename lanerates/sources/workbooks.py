@@ -20,7 +20,6 @@ its batch is committed.
 from __future__ import annotations
 
 import sys
-from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -67,8 +66,8 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def relative_path(path: str, root: str) -> str:
-    """``path`` relative to the folder ``root`` (both qualified), decoded."""
-    path, root = unquote(path), unquote(root).rstrip("/") + "/"
+    """``path`` relative to the folder ``root`` (both qualified), exactly as named."""
+    root = root.rstrip("/") + "/"
     if path.startswith(root):
         return path[len(root):]
     marker = root.split(":", 1)[-1].lstrip("/")
@@ -90,13 +89,19 @@ def _parser(root: str, chunk_rows: int):
     return parse
 
 
-def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 64,
+def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                     chunk_rows: int = 50_000) -> DataFrame:
-    """The rows of every ``.xlsx`` workbook in ``folder`` (recursively), as a stream."""
+    """The rows of every ``.xlsx`` workbook in ``folder`` (recursively), as a stream.
+
+    A batch takes all new files, so that the whole cluster parses them, or at
+    most ``max_files_per_trigger``.
+    """
     root = qualified(spark, folder)
-    files = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
-             .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
+              .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true"))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(folder)
     return files.select("path", "content").mapInPandas(_parser(root, chunk_rows), SHEET_SCHEMA)
 
 
@@ -108,7 +113,7 @@ def has_workbooks(spark: SparkSession, folder: str) -> bool:
 
 def ingest_workbooks(spark: SparkSession, folder: str, table_path: str,
                      checkpoint_path: str | None = None,
-                     max_files_per_trigger: int = 64) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Load every workbook in ``folder`` not loaded before into ``table_path``.
 
     ``checkpoint_path`` (default: beside the table's data, in

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the same tables.
+"""Shared fixtures: one local Spark session and the table folders.
 
 The folder holding the scale folders (sf0.001, sf0.01, sf0.1) and the small
 irregular copy (odd) comes from the ``TEST_DATA_DIR`` environment variable.
@@ -6,19 +6,12 @@ irregular copy (odd) comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["freight_bids", "workbooks", "states", "state_names"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -57,47 +50,3 @@ def mid_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return data_dir("odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
-    if isinstance(v, Decimal):
-        return round(float(v), digits)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def normalize(rows, digits: int = 6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(spark_df, duck_rows, columns=None, digits: int = 6, rel: float = 1e-9):
-    """Compare a Spark result with DuckDB rows as multisets, floats within ``rel``."""
-    cols = columns or spark_df.columns
-    got = normalize([tuple(r[c] for c in cols) for r in spark_df.collect()], digits)
-    want = normalize(duck_rows, digits)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=10 ** -digits), (g, w)
-            else:
-                assert a == b, (g, w)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from reference_rows import assert_same_rows, duck_for
 from lanerates.plans import cleaning, distributions, pricing, series, summaries
 
 CASES = {
