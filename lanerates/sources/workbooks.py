@@ -12,18 +12,22 @@ parsed rows are written through the Parquet file sink:
   loads everything present and stops; ``maxFilesPerTrigger`` bounds a batch.
 
 Workbooks are parsed on executors by :mod:`lanerates.sources.xlsx`, one file
-per call, so parallelism grows with the number of files.  A workbook that
-lacks a required header fails the load with an error naming the file, before
-its batch is committed.
+per call, so parallelism grows with the number of files.  What can't be read is
+stored with the rows, in the same commit: each row lists its unreadable cells,
+and a workbook that can't be loaded gives one row with nothing but its faults.
+So a bad workbook holds up no other.  :func:`read_bid_table` returns the bids,
+:func:`read_faults` what their uploaders should mend.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanerates.sources import xlsx
@@ -38,23 +42,23 @@ BINARY_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-#: Schema of the typed bid table made from workbooks.
-SHEET_SCHEMA = T.StructType([
-    T.StructField("source_path", T.StringType(), False),
-    T.StructField("sheet_row", T.IntegerType(), False),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("rate", T.DoubleType()),
-    T.StructField("km", T.DoubleType()),
-    T.StructField("l1_bid", T.DoubleType()),
-    T.StructField("l2_bid", T.DoubleType()),
-    T.StructField("l3_bid", T.DoubleType()),
-    T.StructField("origin_state", T.StringType()),
-    T.StructField("delivery_location", T.StringType()),
-    T.StructField("delivery_pincode", T.StringType()),
-    T.StructField("truck_capacity", T.StringType()),
-])
+#: Columns of the typed bid table made from workbooks.
+SHEET_COLUMNS = ["source_path", "sheet_row", "ts", "rate", "km", "l1_bid", "l2_bid", "l3_bid",
+                 "origin_state", "delivery_location", "delivery_pincode", "truck_capacity"]
+
+#: The table as stored: bids with the faults of their cells, and workbooks set aside.
+LOADED_SCHEMA = """
+    source_path string, sheet_row int, ts timestamp_ntz, rate double, km double,
+    l1_bid double, l2_bid double, l3_bid double, origin_state string,
+    delivery_location string, delivery_pincode string, truck_capacity string,
+    faults array<struct<reason: string, sheet_row: int, column_name: string, cell_text: string>>
+"""
 
-_COLUMNS = [f.name for f in SHEET_SCHEMA.fields]
+_FAULT = pa.struct([("reason", pa.string()), ("sheet_row", pa.int32()), ("column_name", pa.string()),
+                    ("cell_text", pa.string())])
+_TYPES = {"sheet_row": pa.int32(), "ts": pa.timestamp("us"), **dict.fromkeys(xlsx.NUMERIC_COLUMNS, pa.float64())}
+_ARROW_SCHEMA = pa.schema([*((name, _TYPES.get(name, pa.string())) for name in SHEET_COLUMNS),
+                           ("faults", pa.list_(_FAULT))])
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -75,34 +79,38 @@ def relative_path(path: str, root: str) -> str:
     return path[idx + len(marker):] if idx >= 0 else path
 
 
-def _parser(root: str, chunk_rows: int):
-    def parse(batches):
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = relative_path(path, root)
-                for chunk in xlsx.iter_sheet_rows(bytes(content), name, chunk_rows):
-                    frame = pd.DataFrame.from_records(chunk)
-                    frame["source_path"] = name
-                    frame["sheet_row"] = frame["sheet_row"].astype("int32")
-                    frame["ts"] = pd.to_datetime(frame["ts"])
-                    yield frame[_COLUMNS]
-    return parse
+def _loaded(name: str, content: bytes, chunk_rows: int, day_first: bool) -> list[pa.RecordBatch]:
+    """The stored rows of one workbook.
+
+    They are held, as compact Arrow data, until the sheet's end is read, since
+    a workbook damaged further on must give none.
+    """
+    try:
+        return [pa.RecordBatch.from_pylist([row | {"source_path": name} for row in chunk], _ARROW_SCHEMA)
+                for chunk in xlsx.iter_sheet_rows(content, name, chunk_rows, day_first)]
+    except xlsx.WorkbookError as error:
+        return [pa.RecordBatch.from_pylist([{"source_path": name, "faults": error.faults}], _ARROW_SCHEMA)]
 
 
 def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                    chunk_rows: int = 50_000) -> DataFrame:
-    """The rows of every ``.xlsx`` workbook in ``folder`` (recursively), as a stream.
+                    chunk_rows: int = 50_000, day_first: bool = True) -> DataFrame:
+    """Bids and faults of every ``.xlsx`` workbook in ``folder`` (recursively), as a stream.
 
     A batch takes all new files, so that the whole cluster parses them, or at
     most ``max_files_per_trigger``.
     """
     root = qualified(spark, folder)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from _loaded(relative_path(path.as_py(), root), content.as_py(), chunk_rows, day_first)
+
     reader = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
               .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
-    return files.select("path", "content").mapInPandas(_parser(root, chunk_rows), SHEET_SCHEMA)
+    return reader.load(folder).select("path", "content").mapInArrow(parse, LOADED_SCHEMA)
 
 
 def has_workbooks(spark: SparkSession, folder: str) -> bool:
@@ -113,12 +121,14 @@ def has_workbooks(spark: SparkSession, folder: str) -> bool:
 
 def ingest_workbooks(spark: SparkSession, folder: str, table_path: str,
                      checkpoint_path: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, day_first: bool = True) -> DataFrame:
     """Load every workbook in ``folder`` not loaded before into ``table_path``.
 
     ``checkpoint_path`` (default: beside the table's data, in
     ``<table_path>/_ingest_checkpoint``) holds the progress; keep it with the
-    table to resume.  Returns the whole table as it stands after the load.
+    table to resume.  ``day_first`` tells the order of day and month in dates
+    typed as text.  Returns all bids of the table as it stands after the load;
+    :func:`read_faults` names unreadable cells and the workbooks set aside.
     Raises ``FileNotFoundError`` when the folder holds no workbook.
     """
     try:
@@ -130,7 +140,7 @@ def ingest_workbooks(spark: SparkSession, folder: str, table_path: str,
     if not present:
         raise FileNotFoundError(f"no .xlsx workbook found in {folder}")
     checkpoint = checkpoint_path or f"{table_path.rstrip('/')}/_ingest_checkpoint"
-    rows = workbook_stream(spark, folder, max_files_per_trigger)
+    rows = workbook_stream(spark, folder, max_files_per_trigger, day_first=day_first)
     query = (rows.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(table_path))
@@ -141,5 +151,15 @@ def ingest_workbooks(spark: SparkSession, folder: str, table_path: str,
 
 
 def read_bid_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of an ingested bid table."""
-    return spark.read.schema(SHEET_SCHEMA).parquet(table_path)
+    """The committed bids of an ingested table."""
+    return spark.read.schema(LOADED_SCHEMA).parquet(table_path).where("sheet_row is not null").select(*SHEET_COLUMNS)
+
+
+def read_faults(spark: SparkSession, table_path: str) -> DataFrame:
+    """What the loads into a table could not read, one row per fault.
+
+    Columns: source_path; ``reason``: unreadable cell, missing column or
+    unreadable workbook; and, where they apply, ``sheet_row``, ``column_name``
+    (the header) and ``cell_text`` as typed.
+    """
+    return spark.read.schema(LOADED_SCHEMA).parquet(table_path).select("source_path", F.inline("faults"))

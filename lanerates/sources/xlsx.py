@@ -5,7 +5,12 @@ workbook's first ``<sheet>`` entry through its relationship to the sheet
 part, resolves shared and inline strings, and streams the sheet's rows with
 ``iterparse`` so memory stays bounded by one chunk of rows, whatever the
 sheet size.  It understands what a bid upload needs: sparse cells, numbers,
-text, booleans, error cells, and date serials in the 1900 and 1904 systems.
+text, booleans, error cells, date serials in the 1900 and 1904 systems, and
+dates and amounts that were typed as text.
+
+Nothing is lost without a trace: a cell that can't be read as its column's
+kind gives null and a fault with the text as typed, and a workbook that can't
+be loaded raises an error that carries its faults.
 
 It is a per-file helper: Spark decides which files each task reads (see
 :mod:`lanerates.sources.workbooks`); nothing here touches more than one
@@ -20,6 +25,7 @@ import math
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -40,17 +46,44 @@ HEADER_COLUMNS = {
 REQUIRED_HEADERS = ["Timestamp", "Last_L1_Rate", "Km", "L1_Last_Bid", "Origin state",
                     "Delivery location", "Delivery Pincode", "Trucks_Capacity"]
 NUMERIC_COLUMNS = {"rate", "km", "l1_bid", "l2_bid", "l3_bid"}
-TEXT_COLUMNS = {"origin_state", "delivery_location", "delivery_pincode", "truck_capacity"}
 #: Text cells read as missing values.
 NULL_TOKENS = {"NA", "N/A", "NULL", "#N/A", "NaN"}
 
+UNREADABLE_CELL = "unreadable cell"
+MISSING_COLUMN = "missing column"
+UNREADABLE_WORKBOOK = "unreadable workbook"
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august",
+          "september", "october", "november", "december"]
+
 _EPOCH_1900 = dt.datetime(1899, 12, 30)
 _EPOCH_1904 = dt.datetime(1904, 1, 1)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+# Plain digits or groups of them (25,000 and 1,25,000), then decimals and an exponent.
+_TYPED_NUMBER = re.compile(r"[-+]?(\d{1,3}(,\d{2,3})*,\d{3}|\d+)?(\.\d*)?([eE][-+]?\d+)?")
+_TYPED_DATE = re.compile(r"(\d{1,2})([-/. ])(\d{1,2}|[A-Za-z]{3,9})\2(\d{4}|\d{2})(?:[ T,]+(.+))?")
+_TYPED_TIME = re.compile(r"(\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?\s*([AaPp][Mm])?")
+
+# What the zip, XML and cell readers raise on damaged or foreign files.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError,
+           NotImplementedError, RuntimeError)
 
 
 class WorkbookError(ValueError):
-    """A workbook that cannot be loaded, with the file named in the message."""
+    """A workbook that cannot be loaded: the message names the file, ``faults`` lists why."""
+
+    def __init__(self, message: str, faults: list[dict]):
+        super().__init__(message)
+        self.faults = faults
+
+
+class CellError(str):
+    """The text of an error cell such as ``#DIV/0!``, or of a numeric cell without a number."""
+
+
+def fault(reason: str, sheet_row: int | None = None, column_name: str | None = None,
+          cell_text: str | None = None) -> dict:
+    return {"reason": reason, "sheet_row": sheet_row, "column_name": column_name, "cell_text": cell_text}
 
 
 def _local(tag: str) -> str:
@@ -119,47 +152,62 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _number_text(x: float) -> str:
-    return str(int(x)) if float(x).is_integer() and abs(x) < 1e16 else repr(x)
-
-
-def _to_timestamp(value, date1904: bool):
-    if value is None:
-        return None
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        if not math.isfinite(value):
-            return None
-        epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
-        millis = round(value * 86_400_000)
-        return epoch + dt.timedelta(milliseconds=millis)
+def _typed_timestamp(text: str, day_first: bool) -> dt.datetime:
+    """A date with an optional time as people type it; ValueError when it isn't one."""
+    if re.match(r"\d{4}[-/]", text):
+        return dt.datetime.fromisoformat(text.replace("/", "-")).replace(tzinfo=None)
+    date = _TYPED_DATE.fullmatch(text)
+    if not date:
+        raise ValueError(text)
+    first, _, second, year, time = date.groups()
+    if second.isdigit():
+        day, month = (first, second) if day_first else (second, first)
+    else:
+        named = [k for k, name in enumerate(MONTHS, start=1) if name.startswith(second.lower())]
+        day, month = first, named[0] if named else 0
+    out = dt.datetime(int(year) + (2000 if len(year) == 2 else 0), int(month), int(day))
+    if time is None:
+        return out
+    clock = _TYPED_TIME.fullmatch(time.strip())
+    if not clock:
+        raise ValueError(text)
+    hour, minute, second, fraction, half = clock.groups()
+    hour = int(hour)
+    if half:
+        if not 1 <= hour <= 12:
+            raise ValueError(text)
+        hour = hour % 12 + (12 if half.lower() == "pm" else 0)
+    return out.replace(hour=hour, minute=int(minute), second=int(second or 0),
+                       microsecond=int((fraction or "0").ljust(6, "0")))
+
+
+def _to_timestamp(value, date1904: bool, day_first: bool) -> dt.datetime:
     if isinstance(value, str):
-        try:
-            return dt.datetime.fromisoformat(value.strip())
-        except ValueError:
-            return None
-    return None
+        return _typed_timestamp(value.strip(), day_first)
+    if isinstance(value, bool):
+        raise ValueError(value)
+    epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
+    return epoch + dt.timedelta(milliseconds=round(value * 86_400_000))
 
 
-def _to_number(value):
-    if value is None or isinstance(value, bool):
-        return None if value is None else float(value)
-    if isinstance(value, (int, float)):
-        return float(value) if math.isfinite(value) else None
-    try:
-        x = float(value)
-    except ValueError:
-        return None
-    return x if math.isfinite(x) else None
+def _to_number(value) -> float:
+    if isinstance(value, str):
+        text = value.strip()
+        if not _TYPED_NUMBER.fullmatch(text):
+            raise ValueError(value)
+        value = float(text.replace(",", ""))
+    if isinstance(value, bool) or not math.isfinite(value):
+        raise ValueError(value)
+    return value
 
 
-def _to_text(value):
-    if value is None:
-        return None
+def _to_text(value) -> str:
+    """A cell's text; whole numbers without decimals."""
     if isinstance(value, bool):
         return "TRUE" if value else "FALSE"
-    if isinstance(value, (int, float)):
-        return _number_text(value)
-    return value
+    if isinstance(value, float):
+        return str(int(value)) if value.is_integer() and abs(value) < 1e16 else repr(value)
+    return str(value)
 
 
 def _cell_value(cell: ET.Element, strings: list[str]):
@@ -180,36 +228,56 @@ def _cell_value(cell: ET.Element, strings: list[str]):
         text = raw
     elif kind == "b":
         return None if raw is None else raw.strip() in ("1", "true")
-    elif kind == "e":
+    elif raw is None or raw.strip() == "":
         return None
+    elif kind == "e":
+        text = CellError(raw)
     else:
-        if raw is None or raw.strip() == "":
-            return None
-        return float(raw)
+        try:
+            return float(raw)
+        except ValueError:
+            text = CellError(raw)
     if text is None or text == "" or text in NULL_TOKENS:
         return None
     return text
 
 
-def iter_sheet_rows(content: bytes, name: str, chunk_rows: int = 50_000) -> Iterator[list[dict]]:
-    """Yield chunks of bid rows from the first sheet of one workbook.
-
-    Each row is a dict with ``sheet_row`` (1-based, header = 1) and the bid
-    columns.  Raises :class:`WorkbookError` naming ``name`` when the file is
-    not a readable workbook or lacks a required header.
-    """
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        part, date1904 = _first_sheet_part(zf)
-        strings = _shared_strings(zf)
-        sheet = zf.open(part)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError) as exc:
-        raise WorkbookError(f"workbook {name!r} is not a readable .xlsx file: {exc}") from exc
-
+def _record(row_no: int, cells: dict[int, object], columns: dict[int, str], date1904: bool,
+            day_first: bool) -> dict:
+    """One bid row, with a fault for each cell that can't be read."""
+    record: dict = dict.fromkeys(HEADER_COLUMNS.values())
+    record["sheet_row"], record["faults"] = row_no, []
+    for i, header in columns.items():
+        value, column = cells.get(i), HEADER_COLUMNS[header]
+        if value is None:
+            continue
+        try:
+            if column == "ts":
+                record[column] = _to_timestamp(value, date1904, day_first)
+            elif column in NUMERIC_COLUMNS:
+                record[column] = _to_number(value)
+            elif not isinstance(value, CellError):
+                record[column] = _to_text(value)
+        except (ValueError, OverflowError):
+            record["faults"].append(fault(UNREADABLE_CELL, row_no, header, _to_text(value)))
+    return record
+
+
+def _sheet_rows(content: bytes, name: str, chunk_rows: int, day_first: bool) -> Iterator[list[dict]]:
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    part, date1904 = _first_sheet_part(zf)
+    strings = _shared_strings(zf)
     columns: dict[int, str] | None = None
     chunk: list[dict] = []
     next_row = 1
-    for _, el in ET.iterparse(sheet, events=("end",)):
+
+    def check(headers: dict[int, str]) -> None:
+        missing = [h for h in REQUIRED_HEADERS if h not in headers.values()]
+        if missing:
+            raise WorkbookError(f"workbook {name!r} lacks required header(s): {', '.join(missing)}",
+                                [fault(MISSING_COLUMN, column_name=h) for h in missing])
+
+    for _, el in ET.iterparse(zf.open(part), events=("end",)):
         if _local(el.tag) != "row":
             continue
         row_no = int(el.get("r") or next_row)
@@ -227,32 +295,38 @@ def iter_sheet_rows(content: bytes, name: str, chunk_rows: int = 50_000) -> Iter
             pos += 1
         el.clear()
         if columns is None:
-            headers = {i: v for i, v in cells.items() if isinstance(v, str)}
-            missing = [h for h in REQUIRED_HEADERS if h not in headers.values()]
-            if missing:
-                raise WorkbookError(
-                    f"workbook {name!r} lacks required header(s): {', '.join(missing)}")
             columns = {}
-            for i, h in headers.items():
-                col = HEADER_COLUMNS.get(h)
-                if col is not None and col not in columns.values():
-                    columns[i] = col
+            for i, header in cells.items():
+                if header in HEADER_COLUMNS and header not in columns.values():
+                    columns[i] = header
+            check(columns)
             continue
-        record: dict = {c: None for c in HEADER_COLUMNS.values()}
-        record["sheet_row"] = row_no
-        for i, col in columns.items():
-            value = cells.get(i)
-            if col == "ts":
-                record[col] = _to_timestamp(value, date1904)
-            elif col in NUMERIC_COLUMNS:
-                record[col] = _to_number(value)
-            else:
-                record[col] = _to_text(value)
-        chunk.append(record)
+        chunk.append(_record(row_no, cells, columns, date1904, day_first))
         if len(chunk) >= chunk_rows:
             yield chunk
             chunk = []
     if columns is None:
-        raise WorkbookError(f"workbook {name!r} has no header row")
+        check({})
     if chunk:
         yield chunk
+
+
+def iter_sheet_rows(content: bytes, name: str, chunk_rows: int = 50_000,
+                    day_first: bool = True) -> Iterator[list[dict]]:
+    """Yield chunks of bid rows from the first sheet of one workbook.
+
+    Each row is a dict with ``sheet_row`` (1-based, header = 1), the bid
+    columns and ``faults``, a list with one :func:`fault` per unreadable cell.
+    Typed dates are day first (15/05/2023) unless ``day_first`` is false; a
+    date that only fits the other order is unreadable, not guessed at.
+    Raises :class:`WorkbookError` naming ``name`` when the file is not a
+    readable workbook or lacks a required header; damage may show only after
+    some chunks.
+    """
+    try:
+        yield from _sheet_rows(content, name, chunk_rows, day_first)
+    except WorkbookError:
+        raise
+    except _DAMAGE as exc:
+        raise WorkbookError(f"workbook {name!r} is not a readable .xlsx file: {exc}",
+                            [fault(UNREADABLE_WORKBOOK)]) from exc

@@ -10,7 +10,7 @@ import zipfile
 import pytest
 
 from lanerates.sources import xlsx
-from lanerates.sources.workbooks import ingest_workbooks
+from lanerates.sources.workbooks import ingest_workbooks, read_faults
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RNS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -97,7 +97,8 @@ def test_reads_first_sheet_values(shared, date1904):
     assert second["rate"] is None and second["l1_bid"] is None
     assert second["origin_state"] == " Korvana " and second["delivery_location"] is None
     assert second["delivery_pincode"] == "713001" and second["truck_capacity"] is None
-    assert all(v is None for k, v in rows[2].items() if k != "sheet_row")
+    assert all(v is None for k, v in rows[2].items() if k not in ("sheet_row", "faults"))
+    assert all(r["faults"] == [] for r in rows)
 
 
 def test_first_sheet_follows_workbook_order():
@@ -144,11 +145,70 @@ def test_ingest_resumes_without_loss_or_doubles(spark):
     assert keys == 0
 
 
-def test_ingest_rejects_empty_folder_and_bad_workbook(spark):
+def test_ingest_fails_on_an_empty_folder(spark):
     empty = tempfile.mkdtemp(prefix="none-")
     with pytest.raises(FileNotFoundError, match="no .xlsx workbook"):
         ingest_workbooks(spark, empty, os.path.join(empty, "t"))
-    root = tempfile.mkdtemp(prefix="bad-")
-    make_workbook(os.path.join(root, "9", "broken.xlsx"), [["Timestamp", "Km"], [T0, 1.0]])
-    with pytest.raises(Exception, match="broken.xlsx"):
-        ingest_workbooks(spark, root, os.path.join(tempfile.mkdtemp(prefix="t-"), "t"))
+
+
+def test_bad_workbooks_are_set_aside_and_named(spark):
+    root, table = tempfile.mkdtemp(prefix="bad-"), os.path.join(tempfile.mkdtemp(prefix="t-"), "t")
+    make_workbook(os.path.join(root, "1", "a%20b.xlsx"), [HEADER, ROW])
+    make_workbook(os.path.join(root, "1", "a b.xlsx"), [HEADER, ROW[:1] + ["TBD"] + ROW[2:]])
+    make_workbook(os.path.join(root, "8", "no km.xlsx"), [[h for h in HEADER if h != "Km"], ["?"] * 9])
+    with open(os.path.join(root, "9.xlsx"), "w") as fh:
+        fh.write("lost")
+    # A sheet that breaks off in its second chunk of rows, in an intact archive.
+    cut = os.path.join(root, "cut.xlsx")
+    make_workbook(cut, [HEADER, *[ROW] * 60_000])
+    with zipfile.ZipFile(cut) as zf:
+        parts = {n: zf.read(n) for n in zf.namelist()}
+    with zipfile.ZipFile(cut, "w") as zf:
+        for n, data in parts.items():
+            zf.writestr(n, data[:-500] if n.endswith("s1.xml") else data)
+    bids = ingest_workbooks(spark, root, table)
+    assert {(r.source_path, r.rate) for r in bids.collect()} == {("1/a%20b.xlsx", 25000.0), ("1/a b.xlsx", None)}
+    faults = {tuple(r) for r in read_faults(spark, table).collect()}
+    assert faults == {("1/a b.xlsx", "unreadable cell", 2, "Last_L1_Rate", "TBD"),
+                      ("8/no km.xlsx", "missing column", None, "Km", None),
+                      ("9.xlsx", "unreadable workbook", None, None, None),
+                      ("cut.xlsx", "unreadable workbook", None, None, None)}
+    make_workbook(os.path.join(root, "later.xlsx"), [HEADER, ROW])
+    assert ingest_workbooks(spark, root, table).count() == 3
+    assert read_faults(spark, table).count() == 4
+
+
+@pytest.mark.parametrize("text, day_first, want", [
+    ("15/05/2023 08:30", True, dt.datetime(2023, 5, 15, 8, 30)),
+    ("05/15/2023 08:30:09", False, dt.datetime(2023, 5, 15, 8, 30, 9)),
+    ("05/06/2023", True, dt.datetime(2023, 6, 5)),
+    ("5-Jun-23 12:05 AM", True, dt.datetime(2023, 6, 5, 0, 5)),
+    (" 2023-06-05 23:59:59.5 ", True, dt.datetime(2023, 6, 5, 23, 59, 59, 500_000)),
+    ("05/15/2023", True, None), ("31/02/2023", True, None), ("soon", True, None), ("5/6/2023 25:00", True, None),
+])
+def test_typed_dates(text, day_first, want):
+    path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
+    make_workbook(path, [HEADER, [text, *ROW[1:]]])
+    with open(path, "rb") as fh:
+        ((row,),) = xlsx.iter_sheet_rows(fh.read(), "t.xlsx", day_first=day_first)
+    assert row["ts"] == want
+    assert [f["cell_text"] for f in row["faults"]] == ([text] if want is None else [])
+
+
+@pytest.mark.parametrize("text, want", [
+    ("25,000", 25000.0), ("-1,234.5", -1234.5), ("1,25,000", 125000.0), (" 640 ", 640.0), ("1.5e3", 1500.0),
+    ("25,5", None), ("1_000", None), ("inf", None), ("Rs", None), ("1e999", None),
+])
+def test_typed_numbers(text, want):
+    path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
+    make_workbook(path, [HEADER, [T0, text, *ROW[2:]]])
+    (row,) = _read(path)
+    assert row["rate"] == want
+    assert [(f["column_name"], f["cell_text"]) for f in row["faults"]] == ([("Last_L1_Rate", text)] if want is None else [])
+
+
+def test_dates_out_of_range_are_faults():
+    path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
+    make_workbook(path, [HEADER, [1e12, *ROW[1:]]])
+    (row,) = _read(path)
+    assert row["ts"] is None and row["faults"][0]["cell_text"] == "1000000000000"
