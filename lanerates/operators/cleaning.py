@@ -10,9 +10,10 @@ The order is part of the meaning and follows the dashboard:
 5. add the calendar year of the timestamp.
 
 The statistics of steps 2 and 4 come from the whole table, never from a user
-selection.  They run as scalar subqueries: a value histogram (combined in
-each task and shuffled by value, see :mod:`lanerates.operators.quantiles`)
-yields three numbers that the main scan reads as constants, so no join and
+selection.  They run as one scalar subquery: a histogram of both columns'
+values (combined in each task and shuffled by value, see
+:mod:`lanerates.operators.quantiles`) yields three numbers that the main scan
+reads as constants, so the table is read twice in all, and no join and
 no driver-side collect is involved.  Exact quantiles keep one entry per
 distinct value, which is small for rupee rates and kilometre counts;
 :func:`approx_clean_bids` swaps in fixed-size sketches for columns with
@@ -95,10 +96,17 @@ def derive_year(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("year", F.year(ts).cast("int"))
 
 
-def _clean(bids: DataFrame, approx_accuracy: int | None) -> DataFrame:
-    rated = drop_missing_rate(bids)
-    filled = fill_from_column(impute_median(rated, "km", approx_accuracy), "l1_bid", "rate")
-    return derive_year(trim_quantiles(filled, "rate", approx_accuracy=approx_accuracy))
+def _statistics(rated: DataFrame) -> Column:
+    """The km median and the rate bounds (``km``, ``low``, ``high``), from one pass over ``rated``."""
+    values = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in ("km", "rate")))
+    quantiles = quantile_table(rated.select(F.inline(values)), "value",
+                               {"low": TRIM_LOW, "middle": 0.5, "high": TRIM_HIGH}, by=["measure"])
+
+    def of(measure: str, name: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(name)))
+
+    return quantiles.agg(F.struct(of("km", "middle").alias("km"), of("rate", "low").alias("low"),
+                                  of("rate", "high").alias("high"))).scalar()
 
 
 def clean_bids(bids: DataFrame) -> DataFrame:
@@ -108,7 +116,10 @@ def clean_bids(bids: DataFrame) -> DataFrame:
     Columns keep their input order (the bid table's, or a workbook load's
     ``source_path`` and ``sheet_row``), followed by ``year``.
     """
-    return _clean(bids, None)
+    rated = drop_missing_rate(bids)
+    found = _statistics(rated)
+    filled = fill_from_column(rated.withColumn("km", F.coalesce("km", found["km"])), "l1_bid", "rate")
+    return derive_year(filled.where(F.col("rate").between(found["low"], found["high"])))
 
 
 def approx_clean_bids(bids: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -118,7 +129,9 @@ def approx_clean_bids(bids: DataFrame, accuracy: int = 10_000) -> DataFrame:
     the default keeps each statistic within a quarter of a percentile of the
     exact one, whatever the number of distinct values.
     """
-    return _clean(bids, accuracy)
+    rated = drop_missing_rate(bids)
+    filled = fill_from_column(impute_median(rated, "km", accuracy), "l1_bid", "rate")
+    return derive_year(trim_quantiles(filled, "rate", approx_accuracy=accuracy))
 
 
 def complete_cases(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
