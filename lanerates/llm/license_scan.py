@@ -64,7 +64,8 @@ def _windows(pairs: str, stride: int) -> Column:
 def _bands(table: DataFrame, stride: int, *keep: str) -> DataFrame:
     """(keep, at, band): the minimum hashes of every window, each tagged with its number."""
     window = table.select(*keep, F.inline(_windows("pairs", stride)))
-    minima = [F.least(*(F.xxhash64(F.lit(seed), f"p{k}") if seed else F.col(f"p{k}") for k in range(WINDOW))) for seed in range(BANDS)]
+    # Nulls stay null and so never count, or all texts' last windows would agree.
+    minima = [F.least(*(F.when(F.col(f"p{k}").isNotNull(), F.xxhash64(F.lit(seed), f"p{k}")) for k in range(WINDOW))) for seed in range(BANDS)]
     return window.select(*keep, "at", F.explode(F.array(*(F.shiftleft(m, 4).bitwiseOR(F.lit(seed)) for seed, m in enumerate(minima)))).alias("band"))
 
 
@@ -86,10 +87,12 @@ def scan(documents: DataFrame, notices: list[tuple[str, str]] | None = None, min
     texts = documents.select("doc_id", "text")
     bands = _bands(texts.select("doc_id", pairs_of("text").alias("pairs")), STRIDE, "doc_id")
     keys = _bands(known, 1, "notice").select("notice", "band").distinct()
-    found = bands.join(F.broadcast(keys), "band").select("doc_id", "at", "notice").distinct()
-    near = cut_lineage(found).groupBy("doc_id").agg(F.collect_set(F.struct("at", "notice")).alias("found"))
+    found = cut_lineage(bands.join(F.broadcast(keys), "band").select("doc_id", "at", "notice").distinct())
+    near = found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "notice")).alias("found"))
 
-    looked = join_lookup(texts, near, "doc_id").select("doc_id", pairs_of("text").alias("pairs"), "found")
+    # Only ids may be broadcast; a text's places have no size bound and meet it in a shuffle.
+    some = join_lookup(texts, found.select("doc_id").distinct(), "doc_id", "left_semi")
+    looked = some.join(near, "doc_id").select("doc_id", pairs_of("text").alias("pairs"), "found")
     hits = looked.select("doc_id", "pairs", F.inline("found")).join(
         F.broadcast(known.select("notice", "license", F.array_distinct(F.slice("pairs", F.lit(1), F.size("pairs") - 1)).alias("wanted"))), "notice")
     # The notice may begin before the window and end after it, by its own length at most.
