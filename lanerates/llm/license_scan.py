@@ -56,16 +56,15 @@ def pairs_of(text: str | Column) -> Column:
 
 
 def _windows(pairs: str, stride: int) -> Column:
-    """Windows of a pair array as arrays of ``WINDOW`` hashes; the last ones are filled up with nulls."""
+    """Windows of a pair array as ``WINDOW`` hashes; short ones repeat their first, which changes no minimum."""
     starts = F.when(F.size(pairs) > 1, F.sequence(F.lit(0), F.size(pairs) - 2, F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), *(F.get(pairs, at + k).alias(f"p{k}") for k in range(WINDOW))))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), *(F.coalesce(F.get(pairs, at + k), F.get(pairs, at)).alias(f"p{k}") for k in range(WINDOW))))
 
 
 def _bands(table: DataFrame, stride: int, *keep: str) -> DataFrame:
     """(keep, at, band): the minimum hashes of every window, each tagged with its number."""
     window = table.select(*keep, F.inline(_windows("pairs", stride)))
-    # Nulls stay null and so never count, or all texts' last windows would agree.
-    minima = [F.least(*(F.when(F.col(f"p{k}").isNotNull(), F.xxhash64(F.lit(seed), f"p{k}")) for k in range(WINDOW))) for seed in range(BANDS)]
+    minima = [F.least(*(F.xxhash64(F.lit(seed), f"p{k}") if seed else F.col(f"p{k}") for k in range(WINDOW))) for seed in range(BANDS)]
     return window.select(*keep, "at", F.explode(F.array(*(F.shiftleft(m, 4).bitwiseOR(F.lit(seed)) for seed, m in enumerate(minima)))).alias("band"))
 
 
