@@ -35,6 +35,8 @@ SPACE = "▁"
 #: Distinct words, and token pairs, that a Python worker remembers; beyond them it starts anew.
 CACHED_WORDS = 800_000
 CACHED_PAIRS = 500_000
+#: Words that stay remembered between tasks; a larger memory is given back, as the worker may serve other jobs next.
+KEPT_WORDS = 200_000
 BATCH_BYTES = 4 << 20
 
 
@@ -180,6 +182,8 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
                     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
                     yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), lists, pa.array(decoded, pa.string())], schema=kinds)
                     doc_ids, ids, decoded, size = [], [], [], 0
+        if len(codec.words) > KEPT_WORDS:
+            codec.words.clear()
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
