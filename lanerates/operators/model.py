@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -61,16 +60,13 @@ class ForestSettings:
 def encode_categories(complete: DataFrame, columns: Sequence[str] = tuple(CODED)) -> DataFrame:
     """``(column_name, value, code)``: each column's distinct values numbered in order.
 
-    Only the distinct labels reach the ranking window, so its size is the
-    number of labels, not of rows.
+    One pass collects the labels of all columns.  Only distinct labels reach
+    the ranking window, so its size is the number of labels, not of rows.
     """
-    parts = []
-    for c in columns:
-        values = complete.where(F.col(c).isNotNull()).select(F.col(c).alias("value")).distinct()
-        parts.append(values.select(
-            F.lit(c).alias("column_name"), "value",
-            (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("code")))
-    return reduce(DataFrame.unionByName, parts)
+    labels = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    values = complete.select(F.inline(labels)).where(F.col("value").isNotNull()).distinct()
+    position = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
+    return values.select("column_name", "value", (position - 1).cast("int").alias("code"))
 
 
 def split_column(bid_id: str = "bid_id") -> F.Column:

@@ -2,8 +2,8 @@
 
 :func:`refresh_dashboard` cleans the bid rows once with statistics of the
 whole table, stores the cleaned table in the output folder (cutting the
-lineage, so no tab re-runs the cleaning aggregates), applies the year and
-origin selection, and writes every tab's tables for that selection:
+lineage, so no tab re-runs the cleaning aggregates), stores the year and
+origin selection beside it, and writes every tab's tables from that selection:
 
 * overview: KPIs and their labels, rate histogram, monthly means, top origins;
 * map: dense state volumes and the top routes;
@@ -78,7 +78,9 @@ def refresh_dashboard(spark: SparkSession, bids: DataFrame, states: DataFrame,
     clean_path = f"{out_dir}/clean_bids"
     clean_bids(bids).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
-    selected = filter_selection(clean, years, origins)
+    selected_path = f"{out_dir}/selected_bids"
+    filter_selection(clean, years, origins).write.parquet(selected_path)
+    selected = spark.read.parquet(selected_path)
     written = []
     for name, table in tab_tables(selected, states, state_names).items():
         path = f"{out_dir}/{name}"

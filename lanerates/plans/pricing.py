@@ -1,9 +1,8 @@
 """Jobs for the price model: codes, split, forest, holdout quality, importances.
 
 Training writes the fitted pipeline, the holdout metrics and the feature
-importances below the shared work folder (``spark.checkpoint.dir``).  Within
-one process a fitted forest is reused for the same table folder and
-features, so the metrics and importances jobs do not retrain it.
+importances below the shared work folder (``spark.checkpoint.dir``).  Each job
+trains on the table as it is at the time.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanerates.operators import model as ml
-from lanerates.operators.cleaning import complete_cases
+from lanerates.operators.cleaning import MODEL_INPUTS, complete_cases
 from lanerates.plans.common import cleaned, with_clean
 from lanerates.session import cut_lineage, new_path
 
@@ -33,10 +32,9 @@ class TrainedForest:
     importances_path: str
 
 
-
-
 def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return model_rows(complete_cases(cleaned(spark, folder)))
+    """Model rows of a table folder; the complete cases are stored, as codes and rows both read them."""
+    return model_rows(cut_lineage(complete_cases(cleaned(spark, folder)).select("bid_id", *MODEL_INPUTS)))
 
 
 #: Partitions of the forest's input.
@@ -61,7 +59,7 @@ def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str,
     cleaning runs once and an executor loss costs one partition.
     ``out_dir`` must not exist yet: nothing already there is replaced.
     """
-    rows = model_rows(cut_lineage(complete.repartition(partitions, "bid_id")))
+    rows = model_rows(cut_lineage(complete.select("bid_id", *MODEL_INPUTS).repartition(partitions, "bid_id")))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = ml.fit_price_forest(train, features, settings)

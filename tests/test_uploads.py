@@ -6,10 +6,13 @@ All bids, files and places are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 
-from lanerates.operators import cleaning, correlation, selection, summaries, uploads
+from lanerates.operators import cleaning, correlation, model, selection, summaries, uploads
+from lanerates.plans.dashboard import refresh_dashboard
+from lanerates.session import new_path
 
 BIDS = """bid_id long, ts timestamp_ntz, rate double, km double, l1_bid double, l2_bid double, l3_bid double,
           origin_state string, delivery_location string, delivery_pincode string, truck_capacity string, file_id long"""
@@ -82,3 +85,43 @@ def test_cleaning_by_hand(spark):
     rows = [bid(k, 1, float(k), None if k == 50 else float(k)) for k in range(101)] + [bid(200, 1, NAN, 10_000.0)]
     got = {r.bid_id: r for r in cleaning.clean_bids(spark.createDataFrame(rows, BIDS)).collect()}
     assert sorted(got) == list(range(5, 96)) and got[50].km == 50.0 and got[7].km == 7.0
+
+
+def test_kpis_by_origin(clean):
+    got = {r.origin_state: (r.records, r.avg_rate, r.median_km, r.pincodes, r.first_year, r.last_year)
+           for r in summaries.kpi_summary(clean, "origin_state").collect()}
+    assert got == {"A": (1, 100.0, 10.0, 1, 2021, 2021), "B": (2, 250.0, 25.0, 1, 2022, 2024)}
+
+
+def test_fleet_and_insights(clean):
+    fleet = (30.0, 250.0, 2021, 2024, 2)
+    assert tuple(summaries.fleet_summary(clean).first()) == fleet
+    r, per_100km, *rest = summaries.insights_summary(clean).first()
+    assert r == pytest.approx(1.0) and per_100km == pytest.approx(1000.0) and tuple(rest) == fleet
+
+
+def test_top_capacities_and_routes(clean):
+    assert sorted(map(tuple, summaries.top_capacities(clean).collect())) == [(1, "12 MT", 300.0), (2, "9 MT", 150.0)]
+    assert sorted(map(tuple, summaries.top_routes(clean).collect())) == [(1, "B → Y", 2, 250.0), (2, "A → X", 1, 100.0)]
+    by_origin = summaries.top_routes(clean, k=1, by="origin_state").collect()
+    assert sorted(map(tuple, by_origin)) == [("A", 1, "A → X", 1, 100.0), ("B", 1, "B → Y", 2, 250.0)]
+
+
+def test_split_follows_the_digest_of_the_bid_id(spark):
+    sides = {r.id: r.side for r in spark.range(200).select("id", model.split_column("id").alias("side")).collect()}
+    assert sides == {k: "test" if hashlib.md5(f"42:{k}".encode()).hexdigest()[:4] < "3333" else "train" for k in range(200)}
+
+
+def test_dashboard_tables_hold_the_selection(spark):
+    rows = [bid(k, 1, float(k), float(k), 2021 + k % 2, "AB"[k % 3 == 0]) for k in range(101)]
+    states = spark.createDataFrame([("Alpha",), ("Beta",)], "state_name string")
+    names = spark.createDataFrame([("A", "Alpha")], "raw_name string, state_name string")
+    out = new_path(spark, "dashboard")
+    refresh_dashboard(spark, spark.createDataFrame(rows, BIDS), states, names, out, [2021], ["A"], with_model=False)
+    # Cleaning keeps rates 5 to 95; of those, even ones are from 2021 and those not divisible by 3 start in A.
+    wanted = [k for k in range(5, 96) if k % 2 == 0 and k % 3]
+    kpi = spark.read.parquet(f"{out}/kpi_summary").first()
+    assert (kpi.records, kpi.avg_rate, kpi.states) == (len(wanted), pytest.approx(sum(wanted) / len(wanted)), 1)
+    volume = {r.state_name: r.volume for r in spark.read.parquet(f"{out}/state_volume_dense").collect()}
+    assert volume == {"Alpha": len(wanted), "Beta": 0}
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/top_states").collect()] == [(1, "A", len(wanted))]
