@@ -15,7 +15,10 @@ their sets' Jaccard similarity reaches a threshold.
    original of the copies, is compared with the rest, on full sets.  Buckets
    that still hold several groups compare other members, until that links no
    more.  The work grows with a bucket's size, not with its square.
-5. Links are grouped by union-find.
+5. Members of buckets that then still hold several groups are joined on their
+   rarest shingles, which every similar pair shares, and compared on full sets.
+   So no similar pair of a bucket is left out, however many members it has.
+6. Links are grouped by union-find.
 
 Defined cases: null and empty texts have an empty set and are linked with
 nothing; a text of fewer words than a shingle is one shingle; documents without
@@ -46,8 +49,6 @@ MIN_PERCENT = 80
 #: each element a permutation in which every two slots have independent ranks.
 SLOTS = 127
 BANDS, BAND_SLOTS = 25, 5
-#: Comparisons with other members of a bucket end after so many passes in a row without a link.
-QUIET_PASSES = 2
 
 
 def super_min_hash(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -120,29 +121,69 @@ def _linked(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return both.where(100 * shared >= min_percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _rooted(table: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``table`` (node, ...) with the root of each node, which is itself while nothing links it."""
+    if roots is None:
+        return table.withColumn("root", F.col("node"))
+    return table.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _candidates(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs (a, b) of ``members`` (node, root) with different roots that may be similar enough.
+
+    Shingles are put in one order, rare ones first.  From the first shingle that
+    two sets share, either set has ``rest`` shingles left, and they can't share
+    more than the lesser ``rest``.  So a pair is a candidate only if it meets at
+    a shingle from which enough is left on both sides; for the smaller set that
+    is a still shorter beginning.  Shingles found under one root only join nothing.
+    """
+    shingles = sets.join(members, "node").select("node", "root", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    common = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low < high").select("shingle", "uses"))
+    ordered = (shingles.join(common, "shingle").groupBy("node", "root", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("common"))
+               .where(100 * F.size("common") >= min_percent * F.col("n")))
+    begins = cut_lineage(ordered.select("node", "root", "n", F.size("common").alias("size"), F.posexplode("common.shingle").alias("at", "shingle"))
+                         .withColumn("rest", F.col("size") - F.col("at")).where(100 * F.col("rest") >= min_percent * F.col("n"))
+                         .select("shingle", "node", "root", "n", "rest"))
+    # Most uses of a shingle may lie in one large group, whose members needn't meet each other.
+    main = (begins.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("uses")).groupBy("shingle")
+            .agg(F.max_by("root", F.struct("uses", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").select("shingle", "main"))
+    meeting = cut_lineage(begins.join(main, "shingle").withColumn("in_main", F.col("root") == F.col("main")).drop("main"))
+    smaller = meeting.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("n"))
+
+    def met(one: DataFrame, other: DataFrame) -> DataFrame:
+        a, b = one.alias("a"), other.alias("b")
+        enough = (100 + min_percent) * F.least("a.rest", "b.rest") >= min_percent * (F.col("a.n") + F.col("b.n"))
+        return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & (F.col("a.n") <= F.col("b.n")) & enough)
+                .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")))
+
+    return met(smaller.where("not in_main"), meeting).union(met(smaller.where("in_main"), meeting.where("not in_main"))).distinct()
+
+
 def _links(buckets: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame | None:
-    """(node, root) of all classes linked through ``buckets`` (band, node, central)."""
-    links, roots, quiet, number = None, None, 0, 0
-    while quiet < QUIET_PASSES:
-        if roots is None:
-            held = buckets.withColumn("root", F.col("node"))
-            order = -F.col("central")
-        else:
-            held = buckets.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            order = F.xxhash64("node", F.lit(number))
+    """(node, root) of all classes linked through ``buckets`` (band, node, size, central)."""
+    links, roots, number, linking = None, None, 0, True
+    while linking:
+        held = _rooted(buckets if number == 0 else buckets.where("size > 2"), roots)
+        order = F.xxhash64("node", F.lit(number)) if number else -F.col("central")
         leaders = (held.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("leader"),
                                             F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low < high").select("band", F.col("leader.node").alias("b"), F.col("leader.root").alias("b_root")))
         pairs = cut_lineage(held.join(leaders, "band").where("root <> b_root").select(F.col("node").alias("a"), "b").distinct())
         found = cut_lineage(_linked(pairs, sets, min_percent))
         number += 1
-        if found.isEmpty():
-            quiet += 1
-        else:
-            quiet = 0
+        linking = not found.isEmpty()
+        if linking:
             links = found if links is None else links.union(found)
             roots = connected_components(links)
-    return roots
+
+    held = _rooted(buckets.where("size > 2"), roots)
+    several = held.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    members = cut_lineage(held.join(several, "band").select("node", "root").distinct())
+    found = cut_lineage(_linked(cut_lineage(_candidates(members, sets, min_percent)), sets, min_percent))
+    if found.isEmpty():
+        return roots
+    return connected_components(found if links is None else links.union(found))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, min_percent: int = MIN_PERCENT) -> DataFrame:

@@ -80,6 +80,16 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_every_similar_pair_of_a_bucket_is_linked(spark):
+    # Sets share 70 of 130 shingles (54%), but each of the last three nodes has 99 of 101 with an earlier one.
+    sets = [[*range(70), *range(1000 * k, 1000 * k + 30)] for k in range(1, 61)]
+    twins = {60: 11, 61: 32, 62: 53}
+    sets += [[*sets[k][:-1], -k] for k in twins.values()]
+    buckets = spark.createDataFrame([(5, k, len(sets), len(sets)) for k in range(len(sets))], "band long, node long, size long, central long")
+    listed = spark.createDataFrame(list(enumerate(sets)), "node long, shingles array<long>")
+    assert {r.node: r.root for r in near_duplicates._links(buckets, listed, 80).collect()} == twins
+
+
 def test_signature_estimates_similarity():
     draw = np.random.default_rng(3)
     pool = draw.integers(0, 2**63, 500).astype(np.uint64)
