@@ -6,7 +6,8 @@ when any of them agrees with one of its own windows.  Notices are windowed at
 every offset, so a long one is met by an equal window; a notice of four word
 pairs makes up at least half of a window, and with ten hashes it is missed with
 a probability of 1 in 1,000 at most.  What is found is then verified exactly:
-the share of the notice's word pairs that occur around the window.
+the share of the notice's word pairs that occur around the window, and the words
+that tell it from the notices of related licences, which must all be there in order.
 
 All of it is built-in Spark functions.  Words are runs of letters and digits,
 without regard to case, so punctuation and line breaks in a notice don't matter.
@@ -18,6 +19,8 @@ reported as one; empty tables give no rows; other columns are not read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +28,21 @@ from lanerates.operators.lookup import join_lookup
 from lanerates.session import cut_lineage
 from lanerates.sources.tables import read_table
 
-#: Licence identifiers and the notices by which texts refer to them.
+#: Licence identifiers and the notices by which texts refer to them.  The words in
+#: brackets tell a notice from those of related licences and must stand there as they are.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "either version 3 of the License, or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
+    ("MIT", "Released under the [MIT License]"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of [this software and associated documentation files]"),
+    ("GPL-3.0", "This work is licensed under the [GNU General Public License, version 3]"),
+    ("GPL-3.0-or-later", "under the terms of the [GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or] (at your option) any later version"),
+    ("BSD-3-Clause", "in the documentation and/or other materials provided with the [distribution. 3. Neither the name of]"),
+    ("BSD-3-Clause", "in the documentation and/or other materials provided with the [distribution. Neither the name of]"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("CC-BY-4.0", "This work is licensed under a [Creative Commons Attribution 4.0] International License"),
+    ("CC-BY-SA-4.0", "This work is licensed under a [Creative Commons Attribution ShareAlike 4.0] International License"),
+    ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4.0]"),
 ]
-
 #: Word pairs in a window, and from one window of a text to the next.
 WINDOW = 8
 STRIDE = 4
@@ -69,11 +73,24 @@ def _bands(table: DataFrame, stride: int, *keep: str) -> DataFrame:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """Notices with their number and word-pair hashes.  The last word of a text has no pair."""
-    rows = [(k, name, text) for k, (name, text) in enumerate(notices)]
-    listed = spark.createDataFrame(rows, "notice int, license string, notice_text string")
-    pairs = pairs_of("notice_text")
-    return listed.select("notice", "license", pairs.alias("pairs"))
+    """Notices with their number, word-pair hashes and those of each bracketed phrase (``telling``).
+
+    The last word of a text has no pair.
+    """
+    rows = [(k, name, text, re.findall(r"\[(.*?)\]", text)) for k, (name, text) in enumerate(notices)]
+    listed = spark.createDataFrame(rows, "notice int, license string, notice_text string, phrases array<string>")
+    telling = F.transform("phrases", lambda phrase: _whole(pairs_of(phrase)))
+    return listed.select("notice", "license", pairs_of("notice_text").alias("pairs"), telling.alias("telling"))
+
+
+def _whole(pairs: str | Column) -> Column:
+    """A pair array without the last word's."""
+    return F.slice(pairs, F.lit(1), F.size(pairs) - 1)
+
+
+def _in_order(phrase: Column, pairs: Column) -> Column:
+    """Whether the pairs of ``phrase`` stand in ``pairs`` one after the other."""
+    return F.exists(F.sequence(F.lit(1), F.size(pairs)), lambda at: F.slice(pairs, at, F.size(phrase)) == phrase)
 
 
 def scan(documents: DataFrame, notices: list[tuple[str, str]] | None = None, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -93,12 +110,14 @@ def scan(documents: DataFrame, notices: list[tuple[str, str]] | None = None, min
     some = join_lookup(texts, found.select("doc_id").distinct(), "doc_id", "left_semi")
     looked = some.join(near, "doc_id").select("doc_id", pairs_of("text").alias("pairs"), "found")
     hits = looked.select("doc_id", "pairs", F.inline("found")).join(
-        F.broadcast(known.select("notice", "license", F.array_distinct(F.slice("pairs", F.lit(1), F.size("pairs") - 1)).alias("wanted"))), "notice")
+        F.broadcast(known.select("notice", "license", "telling", F.array_distinct(_whole("pairs")).alias("wanted"))), "notice")
     # The notice may begin before the window and end after it, by its own length at most.
     reach = F.size("wanted") + WINDOW
     around = F.slice("pairs", F.greatest(F.col("at") + 1 - reach, F.lit(1)), 2 * reach)
     share = F.size(F.array_intersect("wanted", around)) / F.size("wanted")
-    return (hits.select("doc_id", "license", "at", share.alias("share")).where(F.col("share") >= min_containment)
+    told = F.forall("telling", lambda phrase: _in_order(phrase, F.col("around")))
+    return (hits.select("doc_id", "license", "at", "telling", around.alias("around"), share.alias("share"))
+            .where(F.col("share") >= min_containment).where(told)
             .groupBy("doc_id", "license").agg(F.max("share").alias("containment"), F.min("at").cast("long").alias("first_word")))
 
 

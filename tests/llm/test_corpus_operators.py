@@ -146,8 +146,18 @@ def test_license_notices_are_found_anywhere(spark, odd_texts):
     texts = [*odd_texts, *(f"{prose(60 + k, 3 * k)} {notice} {prose(80 + k, 5)}" for k, (_, notice) in enumerate(license_scan.NOTICES))]
     got = {(r.doc_id, r.license) for r in license_scan.scan(documents(spark, texts)).collect()}
     n = len(odd_texts)
-    assert got >= {(n - 1, "MIT"), *((n + k, name) for k, (name, _) in enumerate(license_scan.NOTICES))}
-    assert not any(doc < n - 1 for doc, _ in got)
+    assert got == {(n - 1, "MIT"), *((n + k, name) for k, (name, _) in enumerate(license_scan.NOTICES))}
+
+
+def test_notices_of_related_licenses_are_told_apart(spark):
+    later = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    work = "This work is licensed under "
+    texts = {later.format("General", "3"): "GPL-3.0-or-later", later.format("General", "1"): None, later.format("Library General", "2"): None,
+             work + "the GNU General Public License, version 1": None, "Licensed under the Apache License, Version 1.1": None,
+             work + "a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+             work + "a Creative Commons Attribution-NonCommercial 2.5 International License": None}
+    got = {(r.doc_id, r.license) for r in license_scan.scan(documents(spark, [f"{prose(9, 30)} {text} {prose(8, 30)}" for text in texts])).collect()}
+    assert got == {(k, name) for k, name in enumerate(texts.values()) if name}
 
 
 def test_encoding_equals_the_library(spark, odd_texts):
