@@ -43,6 +43,36 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a [Creative Commons Attribution ShareAlike 4.0] International License"),
     ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4.0]"),
 ]
+NOTICES += [
+    ("Apache-2.0", "[Apache License Version 2.0, January 2004]"),
+    ("BSD-2-Clause", "in the documentation and/or other materials provided with the [distribution. THIS SOFTWARE IS PROVIDED BY]"),
+    ("BSD-4-Clause", "[All advertising materials mentioning features or use of this software must display the following acknowledgement]"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby [granted, provided that] the above copyright notice"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby [granted. THE SOFTWARE IS PROVIDED]"),
+    ("MPL-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
+    ("MPL-2.0", "[Mozilla Public License Version 2.0 1. Definitions]"),
+    ("EPL-2.0", "made available under the terms of the [Eclipse Public License 2.0]"),
+    ("BSL-1.0", "Distributed under the [Boost Software License, Version 1.0]"),
+    ("Unlicense", "This is [free and unencumbered software released into the public domain]"),
+    ("CC0-1.0", "[Creative Commons Legal Code CC0 1.0 Universal]"),
+    ("GPL-2.0", "[GNU General Public License Version 2, June 1991]"),
+    ("GPL-3.0", "[GNU General Public License Version 3, 29 June 2007]"),
+    ("LGPL-2.1", "[GNU Lesser General Public License Version 2.1, February 1999]"),
+    ("LGPL-3.0", "[GNU Lesser General Public License Version 3, 29 June 2007]"),
+    ("AGPL-3.0", "[GNU Affero General Public License Version 3, 19 November 2007]"),
+]
+for _name, _title, _version in [("GPL-2.0", "GNU General", "2"), ("LGPL-2.1", "GNU Lesser General", "2.1"),
+                                ("LGPL-3.0", "GNU Lesser General", "3"), ("AGPL-3.0", "GNU Affero General", "3")]:
+    NOTICES += [
+        (_name, f"This work is licensed under the [{_title} Public License, version {_version}]"),
+        (f"{_name}-or-later", f"under the terms of the [{_title} Public License as published by the Free Software Foundation, "
+                              f"either version {_version} of the License, or] (at your option) any later version"),
+    ]
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    NOTICES += [(f"CC-{_short}-4.0", f"This work is licensed under a [Creative Commons {_long} 4.0] International License"),
+                (f"CC-{_short}-4.0", f"Licensed under [CC {_short} 4.0]")]
+
 #: Word pairs in a window, and from one window of a text to the next.
 WINDOW = 8
 STRIDE = 4

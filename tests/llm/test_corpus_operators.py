@@ -160,6 +160,15 @@ def test_notices_of_related_licenses_are_told_apart(spark):
     assert got == {(k, name) for k, name in enumerate(texts.values()) if name}
 
 
+def test_common_licenses_are_known(spark):
+    texts = {"ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice",
+             "Unlicense": "This is free and unencumbered software released into the public domain.",
+             "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991",
+             "BSD-2-Clause": "in the documentation and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"}
+    got = {(r.doc_id, r.license) for r in license_scan.scan(documents(spark, list(texts.values()))).collect()}
+    assert got == set(enumerate(texts))
+
+
 def test_encoding_equals_the_library(spark, odd_texts):
     codec = sentencepiece_codec.PieceEncoder(sentencepiece_codec.default_model())
     texts = [*odd_texts, " a", "a ", "   two   gaps", "▁x▁▁y", " " * 37 + "\n", "aaaaaaaaaaaaaaa", "<s> </s> <0x41> 12,345"]
