@@ -48,7 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return sentencepiece_codec.encoding_digests(docs, sentencepiece_codec.default_model())
+    """Each document's token ids, with their number and digests."""
+    encoded = sentencepiece_codec.encode_documents(docs, sentencepiece_codec.default_model())
+    return encoded.select("doc_id", "ids", *sentencepiece_codec.digests())
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanerates.sources.tables import read_table
@@ -189,12 +189,16 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
 
 
+def digests() -> list[Column]:
+    """Length and digests of encoded documents (ids, decoded)."""
+    return [F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")]
+
+
 def encoding_digests(documents: DataFrame, model: str) -> DataFrame:
     """Length and digests of each document's ids and of the text they decode to."""
-    return encode_documents(documents, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    return encode_documents(documents, model).select("doc_id", *digests())
 
 
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from lanerates.llm import sentencepiece_codec
 
 
 def test_stages_keep_columns_and_drop_only_rejected_rows(spark, small_dir):
@@ -15,4 +16,9 @@ def test_stages_keep_columns_and_drop_only_rejected_rows(spark, small_dir):
 
 def test_run_encodes_what_is_left(spark, small_dir):
     out = corpus_pipeline.run(spark, small_dir)
-    assert 0 < out.count() < spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    assert 0 < out.count() < len(texts)
+    codec = sentencepiece_codec.PieceEncoder(sentencepiece_codec.default_model())
+    for row in out.collect():
+        assert row.ids[-1] == codec.end_id and row.n_tokens == len(row.ids)
+        assert codec.library.decode(row.ids) == texts[row.doc_id]
