@@ -168,30 +168,12 @@ def forecast_bands(weekly: DataFrame, by: str | Sequence[str] = (), alpha: float
                               *band_columns(F.col("forecast"), F.col("sigma"))))
 
 
-def forecast_outlook(weekly: DataFrame, forecast: DataFrame,
-                     by: str | Sequence[str] = (), threshold: float = 3.0) -> DataFrame:
-    """Current value, percent change to the last step, direction, high and low.
+def _outlook_columns(current: Column, final: Column, threshold: float) -> list[Column]:
+    """Percent change to the last step, and its name.
 
     Above ``threshold`` percent is Rising, below minus it Falling, anything
-    else (including a change that cannot be computed) Stable.  Both inputs
-    are reduced to one row per series before they are joined.
+    else (including a change that cannot be computed) Stable.
     """
-    keys = keys_of(by)
-    wk, skeys = keyed(weekly, keys)
-    fc, _ = keyed(forecast, keys)
-    current = wk.groupBy(*skeys).agg(F.max_by("value", "period_end").alias("current"))
-    ahead = fc.groupBy(*skeys).agg(F.max_by("forecast", "step").alias("final"),
-                                   F.max("forecast").alias("forecast_high"),
-                                   F.min("forecast").alias("forecast_low"))
-    joined = current.join(ahead, skeys, "inner")
-    change = F.try_divide(F.col("final") - F.col("current"), F.col("current")) * 100
-    outlook = (F.when(change > threshold, "Rising").when(change < -threshold, "Falling")
-               .otherwise("Stable"))
-    return unkeyed(joined.select(*skeys, "current", change.alias("change_pct"),
-                                 outlook.alias("outlook"), "forecast_high", "forecast_low"))
-
-
-def _outlook_columns(current: Column, final: Column, threshold: float) -> list[Column]:
     change = F.try_divide(final - current, current) * 100
     outlook = (F.when(change > threshold, "Rising").when(change < -threshold, "Falling")
                .otherwise("Stable"))
@@ -224,10 +206,7 @@ def with_outlook(forecast: DataFrame, by: str | Sequence[str],
     keys = keys_of(by)
     w = Window.partitionBy(*keys)
     final = F.max_by("forecast", "step").over(w)
-    change = F.try_divide(final - F.col("current"), F.col("current")) * 100
-    outlook = (F.when(change > threshold, "Rising").when(change < -threshold, "Falling")
-               .otherwise("Stable"))
-    return forecast.withColumn("change_pct", change).withColumn("outlook", outlook)
+    return forecast.select("*", *_outlook_columns(F.col("current"), final, threshold))
 
 
 def backtest_forecasts(weekly: DataFrame, by: str | Sequence[str] = (),

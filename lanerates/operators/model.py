@@ -74,19 +74,24 @@ def split_column(bid_id: str = "bid_id") -> F.Column:
     return F.when(F.substring(digest, 1, 4) < TEST_BELOW, "test").otherwise("train")
 
 
-def model_input(complete: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """Model rows: bid id, features, label and the train/test side.
+def with_codes(rows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the code columns of their labels.
 
     Each code dictionary is joined through :func:`join_lookup`: stored,
     counted and broadcast when small, so the bid rows are never shuffled by
     label (the busiest origin would otherwise land in one task).
     """
-    codes = cut_lineage(codes if codes is not None else encode_categories(complete))
-    out = complete
     for column, code in CODED.items():
         lookup = codes.where(F.col("column_name") == column).select(
             F.col("value").alias(column), F.col("code").alias(code))
-        out = join_lookup(out, lookup, column, "inner")
+        rows = join_lookup(rows, lookup, column, how)
+    return rows
+
+
+def model_input(complete: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """Model rows: bid id, features, label and the train/test side."""
+    codes = cut_lineage(codes if codes is not None else encode_categories(complete))
+    out = with_codes(complete, codes)
     return out.select("bid_id", "km", "state_code", "capacity_code", "l1_bid", "rate",
                       split_column().alias("split"))
 
@@ -110,6 +115,21 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("bid_id", "rate", "prediction")
 
 
+def suggest_rates(model: PipelineModel, codes: DataFrame, bids: DataFrame) -> DataFrame:
+    """``bids`` (km, origin_state, truck_capacity, ...) with the ``prediction`` of a forest that needs no bids.
+
+    ``codes`` are those the forest was trained with.  A label without a code,
+    or a missing one, gives no prediction; nor does a missing distance.
+    """
+    inputs = list(FEATURES_WITHOUT_BID)
+    coded = with_codes(bids, codes, "left")
+    known = F.col(inputs[0]).isNotNull() & F.col(inputs[1]).isNotNull() & F.col(inputs[2]).isNotNull()
+    # The forest takes no nulls; what it makes of their stand-ins is dropped.
+    ready = coded.withColumns({"known": known, "given_km": F.col("km")}).na.fill(-1, inputs)
+    return model.transform(ready).select(
+        *[F.col("given_km").alias(c) if c == "km" else F.col(c) for c in bids.columns], F.when(F.col("known"), F.col("prediction")).alias("prediction"))
+
+
 def model_metrics(scored: DataFrame) -> DataFrame:
     """Holdout size, mean absolute error, squared Pearson r and the plot's top value.
 

@@ -26,17 +26,19 @@ from pyspark.sql import functions as F
 
 
 def quantile_table(df: DataFrame, value: str, quantiles: Mapping[str, float],
-                   by: Sequence[str] = (), count_name: str | None = None) -> DataFrame:
+                   by: Sequence[str] = (), count_name: str | None = None,
+                   weight: str | None = None) -> DataFrame:
     """One row per key with the exact ``quantiles`` of ``value`` (nulls ignored).
 
     ``quantiles`` maps output column names to fractions in ``[0, 1]``.  With
     ``count_name`` the number of non-null values is returned as well.  Keys
     without any non-null value are absent; without keys there is always one
-    row (nulls for empty input).
+    row (nulls for empty input).  ``weight`` names a column that tells how
+    many values each row stands for, if not one.
     """
     keys = list(by)
     hist = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v"))
-            .agg(F.count(F.lit(1)).alias("__c")))
+            .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__c")))
     part = Window.partitionBy(*keys)
     running = part.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (hist.withColumn("__cum", F.sum("__c").over(running))

@@ -111,9 +111,9 @@ def lane_bid_spread(clean: DataFrame) -> DataFrame:
 def monthly_mean(clean: DataFrame, by: str | Sequence[str] = (), value: str = "rate") -> DataFrame:
     """Mean ``value`` per calendar month, every month from first to last kept.
 
-    Months without rows inside a key's range appear with a null mean.  The
-    month calendar is generated from each key's first and last month, so it
-    grows with the span, not with the rows.
+    Months without rows inside a key's range appear with a null mean.  Each
+    month brings the empty ones before the next along, so neither a calendar
+    nor a second pass is needed.
     """
     keys = keys_of(by)
     src = clean.where(F.col("ts").isNotNull())
@@ -122,15 +122,13 @@ def monthly_mean(clean: DataFrame, by: str | Sequence[str] = (), value: str = "r
     src, skeys = keyed(src, keys)
     monthly = (src.groupBy(*skeys, month_end("ts").alias("month_end"))
                .agg(F.avg(value).alias("mean_rate")))
-    span = monthly.groupBy(*skeys).agg(F.min("month_end").alias("first"),
-                                       F.max("month_end").alias("last"))
-    calendar = span.select(
-        *skeys,
-        F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
-    ).select(*skeys, F.last_day("month_start").alias("month_end"))
-    out = calendar.join(monthly, [*skeys, "month_end"], "left")
-    return unkeyed(out.select(*skeys, "month_end", "mean_rate"))
+    following = F.lead("month_end").over(Window.partitionBy(*skeys).orderBy("month_end"))
+    gap = F.coalesce(F.months_between(following, "month_end").cast("int"), F.lit(1))
+    filled = monthly.select(*skeys, "month_end", "mean_rate", gap.alias("gap")).select(
+        *skeys, "month_end", "mean_rate", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)).alias("later"))
+    return unkeyed(filled.select(
+        *skeys, F.last_day(F.add_months("month_end", F.col("later"))).alias("month_end"),
+        F.when(F.col("later") == 0, F.col("mean_rate")).alias("mean_rate")))
 
 
 def series_eligibility(weekly: DataFrame, by: str | Sequence[str] = ()) -> DataFrame:

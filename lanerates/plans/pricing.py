@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanerates.operators import model as ml
-from lanerates.operators.cleaning import MODEL_INPUTS, complete_cases
+from lanerates.operators.cleaning import MODEL_INPUTS, complete_cases, drop_missing_rate, normalize_missing
+from lanerates.operators.quantiles import median_table
 from lanerates.plans.common import cleaned, with_clean
 from lanerates.session import cut_lineage, new_path
+from lanerates.sources.tables import read_bids
 
 
 @dataclass
@@ -30,6 +32,7 @@ class TrainedForest:
     model_path: str
     metrics_path: str
     importances_path: str
+    codes_path: str
 
 
 def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +62,10 @@ def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str,
     cleaning runs once and an executor loss costs one partition.
     ``out_dir`` must not exist yet: nothing already there is replaced.
     """
-    rows = model_rows(cut_lineage(complete.select("bid_id", *MODEL_INPUTS).repartition(partitions, "bid_id")))
+    stored = cut_lineage(complete.select("bid_id", *MODEL_INPUTS).repartition(partitions, "bid_id"))
+    codes_path = f"{out_dir}/codes"
+    ml.encode_categories(stored).write.parquet(codes_path)
+    rows = ml.model_input(stored, spark.read.parquet(codes_path))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = ml.fit_price_forest(train, features, settings)
@@ -71,7 +77,7 @@ def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str,
     ml.feature_importance(spark, model, features).write.parquet(importances_path)
     return TrainedForest(model, predictions, spark.read.parquet(metrics_path),
                          spark.read.parquet(importances_path), model_path, metrics_path,
-                         importances_path)
+                         importances_path, codes_path)
 
 
 def train_price_model(spark: SparkSession, folder: str,
@@ -139,3 +145,17 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 def price_model_without_bid(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout predictions of the forest without the leaking L1 bid."""
     return train_price_model(spark, folder, ml.FEATURES_WITHOUT_BID).predictions
+
+
+def open_bids(bids: DataFrame) -> DataFrame:
+    """Bids without a winning rate yet; a missing distance becomes the median of those that have one, as in cleaning."""
+    typical_km = median_table(drop_missing_rate(bids), "km", "km").select("km").scalar()
+    return normalize_missing(bids).where("rate is null").withColumn("km", F.coalesce("km", typical_km))
+
+
+def price_open_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested rate for every bid without one, from the stored forest that needs no bids."""
+    trained = train_price_model(spark, folder, ml.FEATURES_WITHOUT_BID)
+    waiting = open_bids(read_bids(spark, folder)).select("bid_id", "file_id", "km", *ml.CODED)
+    priced = ml.suggest_rates(PipelineModel.load(trained.model_path), spark.read.parquet(trained.codes_path), waiting)
+    return priced.select("bid_id", "file_id", "km", "prediction")

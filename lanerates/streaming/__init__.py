@@ -8,18 +8,24 @@ from lanerates.streaming.bids import (
     read_current,
     read_kpi_counts,
     run_aggregate,
+    snapshot_changes,
     state_volume,
     weekly_median,
 )
+from lanerates.streaming.replacing import compact_bids, read_bids_now, replace_resent
 
 __all__ = [
     "append_bids",
     "bid_stream",
+    "compact_bids",
     "kpi_counts",
     "monthly_mean",
+    "read_bids_now",
     "read_current",
     "read_kpi_counts",
+    "replace_resent",
     "run_aggregate",
+    "snapshot_changes",
     "state_volume",
     "weekly_median",
 ]

@@ -194,6 +194,13 @@ def test_pairwise_correlation(spark):
     assert slope.per_100km == pytest.approx(100 * np.polyfit([1, 3, 4], [2, 5, 9], 1)[0])
 
 
+def test_correlation_leaves_out_absent_columns(spark):
+    df = bids(spark, [{"km": 1.0, "rate": 2.0}, {"km": 2.0, "rate": 5.0}]).drop("l2_bid", "l3_bid", "l1_bid")
+    assert correlation.select_available(df, ["l2_bid", "rate", "km"]) == ["rate", "km"]
+    cells = {(r.col_a, r.col_b) for r in correlation.correlation_matrix(df).collect()}
+    assert cells == {(a, b) for a in ("km", "rate") for b in ("km", "rate")}
+
+
 def test_missing_profile(spark):
     df = bids(spark, [{"rate": 1.0, "km": None}, {"rate": None, "km": None}])
     prof = {r.column_name: (r.rank, r.missing_pct) for r in quality.missing_profile(df).collect()}
@@ -299,13 +306,13 @@ def test_bands_and_outlook(spark):
     banded = fc.select(*forecast.band_columns(F.col("forecast"), F.lit(10.0))).first()
     assert banded.lower95 == 0.0 and banded.upper95 == pytest.approx(29.6)
     assert banded.lower50 == pytest.approx(3.3) and banded.upper50 == pytest.approx(16.7)
-    current = weekly(spark, [100.0])
     for final, word in [(104.0, "Rising"), (103.0, "Stable"), (97.0, "Stable"),
                         (96.0, "Falling")]:
-        steps = spark.createDataFrame([(h, 100.0 if h < 12 else final) for h in range(1, 13)],
-                                      "step int, forecast double")
-        assert forecast.forecast_outlook(current, steps).first().outlook == word
-    zero = forecast.forecast_outlook(weekly(spark, [0.0]), steps).first()
+        steps = spark.createDataFrame([("a", 100.0, h, 100.0 if h < 12 else final) for h in range(1, 13)],
+                                      "lane string, current double, step int, forecast double")
+        assert forecast.outlook_from_forecast(steps).first().outlook == word
+        assert {r.outlook for r in forecast.with_outlook(steps, "lane").collect()} == {word}
+    zero = forecast.outlook_from_forecast(steps.withColumn("current", F.lit(0.0))).first()
     assert zero.change_pct is None and zero.outlook == "Stable"
 
 

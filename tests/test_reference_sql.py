@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from reference_rows import assert_same_rows, duck_for
-from lanerates.plans import cleaning, distributions, pricing, series, summaries, uploads
+from lanerates.plans import cleaning, distributions, market, pricing, series, summaries, uploads
 
 CASES = {
     "clean_bids": (cleaning.clean_bids, cleaning.CLEAN_BIDS_SQL),
@@ -73,6 +73,8 @@ CASES.update({
                                 series.LANE_HOLT_WINTERS_FIXED_SQL),
     "forecast_bands": (series.forecast_bands, series.FORECAST_BANDS_SQL),
     "train_test_split": (pricing.train_test_split, pricing.TRAIN_TEST_SPLIT_SQL),
+    "bids_against_market": (market.bids_against_market, market.BIDS_AGAINST_MARKET_SQL),
+    "standardised_bids": (market.standardised_bids, market.STANDARDISED_BIDS_SQL),
     "duplicate_uploads": (uploads.duplicate_uploads, uploads.DUPLICATE_UPLOADS_SQL),
     "deduplicated_bids": (uploads.deduplicated_bids, uploads.DEDUPLICATED_BIDS_SQL),
 })
