@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from lanerates.session import cut_lineage
 
+#: Links that one task contracts at once.
+TASK_LINKS = 1 << 14
+
 
 def union_find(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of the links (a, b) that aren't the least of their group, and that least node."""
@@ -34,20 +37,38 @@ def union_find(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
-        nodes, roots = union_find(batch["a"].to_numpy(), batch["b"].to_numpy())
-        yield pa.RecordBatch.from_pydict({"node": nodes, "root": roots})
+        held.append(batch)
+        size += len(batch)
+        if size >= TASK_LINKS:
+            yield _trees(held)
+            held, size = [], 0
+    if held:
+        yield _trees(held)
+
+
+def _trees(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    nodes, roots = union_find(*(np.concatenate([batch[end].to_numpy() for batch in batches]) for end in ("a", "b")))
+    return pa.RecordBatch.from_pydict({"node": nodes, "root": roots})
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for each node of ``links`` (a, b: long) but the least of its component, which is ``root``.
 
-    Every task first contracts its links by union-find to one link per node.
-    Then, until nothing changes, each node links its roots to the least of them
-    and moves on to that one's own root, which halves the way to go.  Tables
-    are only joined and grouped by node; no component is gathered anywhere.
+    Every task first contracts about ``TASK_LINKS`` links by union-find to one
+    link per node; if there were no more, that is the result.  Else each node
+    links its roots to the least of them and moves on to that one's own root,
+    which halves the way to go, until nothing changes.  Tables are only joined
+    and grouped by node; no component is gathered anywhere.  ``links`` are read
+    twice and should be stored.
     """
-    trees = links.select("a", "b").where("a <> b").mapInArrow(_contract, "node long, root long").distinct()
+    links = links.select("a", "b").where("a <> b")
+    tasks = -(-links.count() // TASK_LINKS)
+    trees = links.coalesce(max(1, tasks)).mapInArrow(_contract, "node long, root long")
+    if tasks <= 1:
+        return cut_lineage(trees)
+    trees = trees.distinct()
     while True:
         least = trees.groupBy("node").agg(F.min("root").alias("least"))
         pairs = F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))
