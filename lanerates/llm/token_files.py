@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanerates.llm.binary_files import read_files, skippable_header, write_files
+from lanerates.operators.lookup import join_lookup
 from lanerates.session import new_path
 from lanerates.sources.tables import read_table
 
@@ -44,7 +47,7 @@ SEEK_MAGIC = (0x8F92EAB1).to_bytes(4, "little")
 SEEK_KIND = 14
 #: Descriptor of a seek table whose entries have checksums.
 CHECKSUMS = 0x80
-#: Distinct words whose ids a Python worker keeps; beyond them it starts anew.
+#: Distinct words and pieces whose ids a Python worker keeps; beyond them it starts anew.
 CACHED_WORDS = 800_000
 
 
@@ -53,27 +56,44 @@ class WordEncoder:
 
     The tokenizer drops white space and no token, merge or normal form reaches
     across a space, so a text's ids are those of its words one after another.
-    New words are encoded many at a time, with a mark between them: a control
-    character that is a token of its own.
+    Of new words in plain ASCII, each run of letters, digit and run of signs is a
+    matter of its own, so the tokenizer's model is asked about distinct pieces.
+    Other new words go through the whole tokenizer, many at a time, with a mark
+    between them: a control character that is a token of its own.
     """
 
     MARK = "\x01"
+    #: No apostrophes, which join endings to a word, and no "<", which begins special tokens.
+    PLAIN = re.compile(r"[!-&(-;=-~]+")
+    PIECE = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.token_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.kind = np.dtype(f"<u{self.token_bytes}")
         self.mark = self._ids(self.MARK)
         if len(self.mark) != 1:
             raise ValueError(f"{path} has no token for the mark between words")
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
+    def _plain(self, word: str) -> bytes:
+        found = []
+        for piece in self.PIECE.findall(word.lower()):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                tokens = self.model.tokenize(piece)
+                ids = self.pieces[piece] = struct.pack(f"<{len(tokens)}{'H' if self.token_bytes == 2 else 'I'}", *(token.id for token in tokens))
+            found.append(ids)
+        return b"".join(found)
+
     def _learn(self, words: list[str]) -> None:
         joined = self._ids(f" {self.MARK} ".join(words))
         ends = np.flatnonzero(joined == self.mark[0]) * self.token_bytes
@@ -84,16 +104,21 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers of ``token_bytes`` bytes."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) + len(self.pieces) > CACHED_WORDS:
             self.known.clear()
+            self.pieces.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*split).difference(self.known))
+        others = []
         for word in new:
-            if self.MARK in word:
+            if self.PLAIN.fullmatch(word):
+                self.known[word] = self._plain(word)
+            elif self.MARK in word:
                 self.known[word] = self._ids(word).tobytes()
-        new = [word for word in new if self.MARK not in word]
-        for at in range(0, len(new), 2000):
-            self._learn(new[at:at + 2000])
+            else:
+                others.append(word)
+        for at in range(0, len(others), 2000):
+            self._learn(others[at:at + 2000])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -225,8 +250,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     before = Window.orderBy("task", "file").rowsBetween(Window.unboundedPreceding, -1)
     places = (files.mapInArrow(sizes, "task long, file long, tokens long")
               .select("task", "file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("file_start")))
-    return (files.mapInArrow(documents, "task long, file long, doc_id long, offset long, ids binary")
-            .join(places, ["task", "file"])
+    read = files.mapInArrow(documents, "task long, file long, doc_id long, offset long, ids binary")
+    return (join_lookup(read, places, ["task", "file"])
             .select("doc_id", (F.col("file_start") + F.col("offset")).alias("start"), "ids"))
 
 
