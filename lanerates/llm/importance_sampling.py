@@ -108,7 +108,8 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = PERCENT, mi
     weighed = weigh(documents, gains(bucket_counts(documents), bucket_counts(target)))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") + 0.5) / float(1 << 32)
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Stored, since a sort over all tasks first reads its input for the bounds of its parts.
+    scored = cut_lineage(weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))))
     return _ranked(scored, min_words, percent).select("doc_id", "n_words", "n_features", "weight", "score", "rank")
 
 
