@@ -22,3 +22,17 @@ def test_run_encodes_what_is_left(spark, small_dir):
     for row in out.collect():
         assert row.ids[-1] == codec.end_id and row.n_tokens == len(row.ids)
         assert codec.library.decode(row.ids) == texts[row.doc_id]
+
+
+def test_rows_without_or_with_repeated_ids(spark, small_dir):
+    """All texts are made up for the test."""
+    words = [f"word{k}" for k in range(400)]
+    clean = [" ".join(words[k:k + 60]) for k in range(0, 300, 60)]
+    rows = [(None, clean[0], "x"), (None, clean[1], "x"), (1, clean[2], "x"), (1, clean[2], "x"), (2, clean[3], "y"), (2, clean[4], "z"), (3, None, "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rejected_doc_id string")
+    poor = corpus_pipeline.drop_poor(spark, docs, small_dir)
+    assert poor.columns == docs.columns
+    assert {r.text for r in poor.collect()} <= set(clean) and {r.rejected_doc_id for r in poor.collect()} <= {"x", "y", "z"}
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.where("text <> '' and rejected_doc_id = 'x'"), small_dir).collect()
+    assert sorted(r.text for r in left) == sorted(clean[:3]) and all(r.doc_id is not None for r in left)
+    assert corpus_pipeline.drop_contaminated(spark, docs.limit(0), small_dir).count() == 0
