@@ -42,6 +42,9 @@ BINARY_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+#: Which files are workbooks, in upper or lower case.
+WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
+
 #: Columns of the typed bid table made from workbooks.
 SHEET_COLUMNS = ["source_path", "sheet_row", "ts", "rate", "km", "l1_bid", "l2_bid", "l3_bid",
                  "origin_state", "delivery_location", "delivery_pincode", "truck_capacity"]
@@ -107,14 +110,14 @@ def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
                 yield from _loaded(relative_path(path.as_py(), root), content.as_py(), chunk_rows, day_first)
 
     reader = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
-              .option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true"))
+              .option("pathGlobFilter", WORKBOOK_NAMES).option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select("path", "content").mapInArrow(parse, LOADED_SCHEMA)
 
 
 def has_workbooks(spark: SparkSession, folder: str) -> bool:
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_NAMES)
                .option("recursiveFileLookup", "true").load(folder).select("path"))
     return bool(listing.take(1))
 

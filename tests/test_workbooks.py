@@ -138,7 +138,7 @@ def test_ingest_resumes_without_loss_or_doubles(spark):
         "1/north q1.xlsx", "2/नया.xlsx"}
     again = ingest_workbooks(spark, root, table)
     assert again.count() == 3
-    make_workbook(os.path.join(root, "3", "later.xlsx"), [HEADER, ROW, ROW, ROW])
+    make_workbook(os.path.join(root, "3", "LATER.XLSX"), [HEADER, ROW, ROW, ROW])
     third = ingest_workbooks(spark, root, table)
     assert third.count() == 6
     keys = third.groupBy("source_path", "sheet_row").count().where("count > 1").count()
