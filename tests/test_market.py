@@ -49,7 +49,7 @@ def test_market_level_is_the_last_week_with_bids(spark):
 
 
 def test_spellings_become_one(spark):
-    rows = [bid(1, 1, state=" korvana ", city="Café  ville , XX", pin=" 123456.0", capacity="32ft  sxl 7mt"),
+    rows = [bid(1, 1, state=" korvana ", city="Cafe\u0301 \u00a0ville , XX", pin=" 123456.0", capacity="32ft  sxl 7mt"),
             bid(2, 1, state="Korvana", city="CAF\u00c9 VILLE", pin="123456", capacity="32 FT SXL 7 MT"),
             bid(3, 1, state="  ", city=None, pin=None, capacity="straße")]
     out = spelling.standardise(cleaning.derive_year(spark.createDataFrame(rows, BIDS))).orderBy("bid_id").select(
