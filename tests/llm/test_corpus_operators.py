@@ -247,10 +247,11 @@ def test_quality_on_held_out_rows(spark):
     assert len(got) == 602 and np.mean([(got[k] >= 0.5) == (k % 4 != 0) for k in held]) > 0.97
 
 
-def test_one_class_and_no_labels_give_constant_scores():
-    text = pa.array(["a b\n", "\n"])
-    assert (toxicity.fit(text, np.array([1, 1])).scores(text) > 0.5).all()
-    assert (toxicity.fit(text[:0], np.array([])).scores(text) < 0.5).all()
+def test_one_class_and_no_labels_give_constant_scores(spark):
+    text, docs = pa.array(["a b\n", "\n"]), documents(spark, ["a b", "", "c"])
+    labels = spark.createDataFrame([(k, 1) for k in range(3)], "doc_id long, toxic int")
+    assert (toxicity.train(docs, labels).scores(text) > 0.5).all()
+    assert (toxicity.train(docs, labels.where("false")).scores(text) < 0.5).all()
     assert (quality_model.fit(np.zeros((0, 12)), np.array([])).scores(np.zeros((2, 12))) > 0.5).all()
 
 
