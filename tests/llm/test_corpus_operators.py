@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -160,6 +161,39 @@ def test_notices_of_related_licenses_are_told_apart(spark):
     assert got == {(k, name) for k, name in enumerate(texts.values()) if name}
 
 
+def test_everyday_mentions_and_tags_are_found(spark):
+    texts = {"// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: MIT-0": "MIT-0", "SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+             "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+             "The code is licensed under the MIT License.": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0", "It is released under GPLv3.": "GPL-3.0",
+             "available under the terms of the MIT licence": "MIT", "distributed under the BSD 2-Clause License": "BSD-2-Clause", "under the LGPL v3": "LGPL-3.0",
+             "He got his driving license under the old rules": None, "The MIT campus has a license": None}
+    got = {(r.doc_id, r.license) for r in license_scan.scan(documents(spark, [f"{prose(7, 31)} {text} {prose(6, 30)}" for text in texts])).collect()}
+    assert got == {(k, name) for k, name in enumerate(texts.values()) if name}
+
+
+def test_scan_equals_plain_search_for_telling_phrases(spark):
+    """Random mixtures of notices, cut notices and prose against a plain search; a notice of its telling phrase alone needs nothing else."""
+    rng = random.Random(5)
+    notices = [(name, text) for name, text in license_scan.NOTICES if text.startswith("[") and text.endswith("]")]
+    texts = []
+    for k in range(150):
+        parts = [text.strip("[]").split() for _, text in rng.sample(notices, 3)]
+        texts.append(" ".join(prose(k * 5 + j, rng.randrange(6)) + " " + " ".join(part[rng.randrange(2):]) for j, part in enumerate(parts)))
+
+    def words(text):
+        return [word for word in re.split(r"[\W_]+", text.lower()) if word]
+
+    want = set()
+    for k, text in enumerate(texts):
+        inside, spans = words(text), []
+        for name, notice in notices:
+            phrase = words(notice)
+            spans += [(at, at + len(phrase), name) for at in range(len(inside)) if inside[at:at + len(phrase)] == phrase]
+        want |= {(k, name) for begin, end, name in spans
+                 if not any(b <= begin and end <= e and (b, e) != (begin, end) for b, e, _ in spans)}
+    assert {(r.doc_id, r.license) for r in license_scan.scan(documents(spark, texts), notices).collect()} == want
+
+
 def test_common_licenses_are_known(spark):
     texts = {"ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice",
              "Unlicense": "This is free and unencumbered software released into the public domain.",
