@@ -36,6 +36,8 @@ from lanerates.sources.tables import read_table
 
 GRAM_SIZES = (4, 6, 8)
 BUCKET_BITS = 20
+#: Text taken at a time; each byte needs about 100 bytes of memory meanwhile.
+SLICE_BYTES = 1 << 18
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 12_000
 #: Features kept: the signs of toxicity least likely to be chance, by likelihood ratio.
@@ -73,7 +75,7 @@ def gram_buckets(content: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
 
 def present(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, rows, row, bucket) of the distinct features of each text, only the ``wanted`` ones if given."""
-    for first, content, bounds in text_slices(texts):
+    for first, content, bounds in text_slices(texts, SLICE_BYTES):
         pairs = []
         for size in GRAM_SIZES:
             buckets, inside = gram_buckets(content, bounds, size)
@@ -106,8 +108,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch["label"].to_numpy()
         for first, _, row, bucket in present(batch["text"]):
-            for kind in (0, 1):
-                counts[kind] += np.bincount(bucket[labels[first + row] == kind], minlength=size)
+            np.add.at(counts, (labels[first + row], bucket), 1)
     buckets = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(column) for column in (buckets, *counts[:, buckets])], ["bucket", "clean", "toxic"])
 
