@@ -11,8 +11,9 @@ parsed rows are written through the Parquet file sink:
 * ``trigger(availableNow=True)`` turns the stream into a batch job that
   loads everything present and stops; ``maxFilesPerTrigger`` bounds a batch.
 
-Workbooks are parsed on executors by :mod:`lanerates.sources.xlsx`, one file
-per call, so parallelism grows with the number of files.  What can't be read is
+Workbooks are unpacked on executors by :mod:`lanerates.sources.xlsx`, one file
+per call, so parallelism grows with the number of files, and
+:mod:`lanerates.sources.cells` turns their cells into typed columns.  What can't be read is
 stored with the rows, in the same commit: each row lists its unreadable cells,
 and a workbook that can't be loaded gives one row with nothing but its faults.
 So a bad workbook holds up no other.  :func:`read_bid_table` returns the bids,
@@ -29,8 +30,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lanerates.sources import xlsx
+from lanerates.sources import cells, xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,11 +59,11 @@ LOADED_SCHEMA = """
     faults array<struct<reason: string, sheet_row: int, column_name: string, cell_text: string>>
 """
 
+_CELL = pa.struct([("kind", pa.string()), ("text", pa.string())])
 _FAULT = pa.struct([("reason", pa.string()), ("sheet_row", pa.int32()), ("column_name", pa.string()),
                     ("cell_text", pa.string())])
-_TYPES = {"sheet_row": pa.int32(), "ts": pa.timestamp("us"), **dict.fromkeys(xlsx.NUMERIC_COLUMNS, pa.float64())}
-_ARROW_SCHEMA = pa.schema([*((name, _TYPES.get(name, pa.string())) for name in SHEET_COLUMNS),
-                           ("faults", pa.list_(_FAULT))])
+_CELLS_SCHEMA = pa.schema([("source_path", pa.string()), ("sheet_row", pa.int32()), ("date1904", pa.bool_()),
+                           *((name, _CELL) for name in xlsx.HEADER_COLUMNS.values()), ("faults", pa.list_(_FAULT))])
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -82,17 +84,29 @@ def relative_path(path: str, root: str) -> str:
     return path[idx + len(marker):] if idx >= 0 else path
 
 
-def _loaded(name: str, content: bytes, chunk_rows: int, day_first: bool) -> list[pa.RecordBatch]:
-    """The stored rows of one workbook.
+def _loaded(name: str, content: bytes, chunk_rows: int) -> list[pa.RecordBatch]:
+    """The cells of one workbook, or its faults.
 
     They are held, as compact Arrow data, until the sheet's end is read, since
     a workbook damaged further on must give none.
     """
     try:
-        return [pa.RecordBatch.from_pylist([row | {"source_path": name} for row in chunk], _ARROW_SCHEMA)
-                for chunk in xlsx.iter_sheet_rows(content, name, chunk_rows, day_first)]
+        return [pa.RecordBatch.from_pylist([row | {"source_path": name} for row in chunk], _CELLS_SCHEMA)
+                for chunk in xlsx.iter_sheet_rows(content, name, chunk_rows)]
     except xlsx.WorkbookError as error:
-        return [pa.RecordBatch.from_pylist([{"source_path": name, "faults": error.faults}], _ARROW_SCHEMA)]
+        return [pa.RecordBatch.from_pylist([{"source_path": name, "faults": error.faults}], _CELLS_SCHEMA)]
+
+
+def workbook_rows(files: DataFrame, root: str, chunk_rows: int = 50_000, day_first: bool = True) -> DataFrame:
+    """Bids and faults of the workbooks among ``files`` (path, content), named relative to the folder ``root``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from _loaded(relative_path(path.as_py(), root), content.as_py(), chunk_rows)
+
+    raw = files.select("path", "content").mapInArrow(unpack, from_arrow_schema(_CELLS_SCHEMA))
+    return cells.typed_bids(raw, day_first).select(*SHEET_COLUMNS, "faults")
 
 
 def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -102,18 +116,11 @@ def workbook_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     A batch takes all new files, so that the whole cluster parses them, or at
     most ``max_files_per_trigger``.
     """
-    root = qualified(spark, folder)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from _loaded(relative_path(path.as_py(), root), content.as_py(), chunk_rows, day_first)
-
     reader = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
               .option("pathGlobFilter", WORKBOOK_NAMES).option("recursiveFileLookup", "true"))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select("path", "content").mapInArrow(parse, LOADED_SCHEMA)
+    return workbook_rows(reader.load(folder), qualified(spark, folder), chunk_rows, day_first)
 
 
 def has_workbooks(spark: SparkSession, folder: str) -> bool:

@@ -1,16 +1,14 @@
-"""Reading the first sheet of an ``.xlsx`` workbook into bid rows.
+"""Reading the cells of the first sheet of an ``.xlsx`` workbook.
 
 An ``.xlsx`` file is a zip archive of XML parts.  This reader follows the
 workbook's first ``<sheet>`` entry through its relationship to the sheet
 part, resolves shared and inline strings, and streams the sheet's rows with
 ``iterparse`` so memory stays bounded by one chunk of rows, whatever the
-sheet size.  It understands what a bid upload needs: sparse cells, numbers,
-text, booleans, error cells, date serials in the 1900 and 1904 systems, and
-dates and amounts that were typed as text.
+sheet size.
 
-Nothing is lost without a trace: a cell that can't be read as its column's
-kind gives null and a fault with the text as typed, and a workbook that can't
-be loaded raises an error that carries its faults.
+It gives each cell as the file holds it, a kind and a text; what dates and
+amounts those are is column work, done by :mod:`lanerates.sources.cells`.  A
+workbook that can't be loaded raises an error that carries its faults.
 
 It is a per-file helper: Spark decides which files each task reads (see
 :mod:`lanerates.sources.workbooks`); nothing here touches more than one
@@ -19,9 +17,7 @@ workbook at a time.
 
 from __future__ import annotations
 
-import datetime as dt
 import io
-import math
 import posixpath
 import re
 import zipfile
@@ -45,24 +41,13 @@ HEADER_COLUMNS = {
 #: Headers a workbook must carry; the L2 and L3 bids may be absent.
 REQUIRED_HEADERS = ["Timestamp", "Last_L1_Rate", "Km", "L1_Last_Bid", "Origin state",
                     "Delivery location", "Delivery Pincode", "Trucks_Capacity"]
-NUMERIC_COLUMNS = {"rate", "km", "l1_bid", "l2_bid", "l3_bid"}
-#: Text cells read as missing values.
-NULL_TOKENS = {"NA", "N/A", "NULL", "#N/A", "NaN"}
+#: Kinds of cells; dates are numbers or text.
+NUMBER, TEXT, BOOLEAN, ERROR = "number", "text", "boolean", "error"
 
-UNREADABLE_CELL = "unreadable cell"
 MISSING_COLUMN = "missing column"
 UNREADABLE_WORKBOOK = "unreadable workbook"
 
-MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august",
-          "september", "october", "november", "december"]
-
-_EPOCH_1900 = dt.datetime(1899, 12, 30)
-_EPOCH_1904 = dt.datetime(1904, 1, 1)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
-# Plain digits or groups of them (25,000 and 1,25,000), then decimals and an exponent.
-_TYPED_NUMBER = re.compile(r"[-+]?(\d{1,3}(,\d{2,3})*,\d{3}|\d+)?(\.\d*)?([eE][-+]?\d+)?")
-_TYPED_DATE = re.compile(r"(\d{1,2})([-/. ])(\d{1,2}|[A-Za-z]{3,9})\2(\d{4}|\d{2})(?:[ T,]+(.+))?")
-_TYPED_TIME = re.compile(r"(\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?\s*([AaPp][Mm])?")
 
 # What the zip, XML and cell readers raise on damaged or foreign files.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError,
@@ -77,13 +62,9 @@ class WorkbookError(ValueError):
         self.faults = faults
 
 
-class CellError(str):
-    """The text of an error cell such as ``#DIV/0!``, or of a numeric cell without a number."""
-
-
-def fault(reason: str, sheet_row: int | None = None, column_name: str | None = None,
-          cell_text: str | None = None) -> dict:
-    return {"reason": reason, "sheet_row": sheet_row, "column_name": column_name, "cell_text": cell_text}
+def fault(reason: str, column_name: str | None = None) -> dict:
+    """Why a workbook can't be loaded."""
+    return {"reason": reason, "sheet_row": None, "column_name": column_name, "cell_text": None}
 
 
 def _local(tag: str) -> str:
@@ -152,118 +133,24 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _typed_timestamp(text: str, day_first: bool) -> dt.datetime:
-    """A date with an optional time as people type it; ValueError when it isn't one."""
-    if re.match(r"\d{4}[-/]", text):
-        return dt.datetime.fromisoformat(text.replace("/", "-")).replace(tzinfo=None)
-    date = _TYPED_DATE.fullmatch(text)
-    if not date:
-        raise ValueError(text)
-    first, _, second, year, time = date.groups()
-    if second.isdigit():
-        day, month = (first, second) if day_first else (second, first)
-    else:
-        named = [k for k, name in enumerate(MONTHS, start=1) if name.startswith(second.lower())]
-        day, month = first, named[0] if named else 0
-    out = dt.datetime(int(year) + (2000 if len(year) == 2 else 0), int(month), int(day))
-    if time is None:
-        return out
-    clock = _TYPED_TIME.fullmatch(time.strip())
-    if not clock:
-        raise ValueError(text)
-    hour, minute, second, fraction, half = clock.groups()
-    hour = int(hour)
-    if half:
-        if not 1 <= hour <= 12:
-            raise ValueError(text)
-        hour = hour % 12 + (12 if half.lower() == "pm" else 0)
-    return out.replace(hour=hour, minute=int(minute), second=int(second or 0),
-                       microsecond=int((fraction or "0").ljust(6, "0")))
-
-
-def _to_timestamp(value, date1904: bool, day_first: bool) -> dt.datetime:
-    if isinstance(value, str):
-        return _typed_timestamp(value.strip(), day_first)
-    if isinstance(value, bool):
-        raise ValueError(value)
-    epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
-    return epoch + dt.timedelta(milliseconds=round(value * 86_400_000))
-
-
-def _to_number(value) -> float:
-    if isinstance(value, str):
-        text = value.strip()
-        if not _TYPED_NUMBER.fullmatch(text):
-            raise ValueError(value)
-        value = float(text.replace(",", ""))
-    if isinstance(value, bool) or not math.isfinite(value):
-        raise ValueError(value)
-    return value
-
-
-def _to_text(value) -> str:
-    """A cell's text; whole numbers without decimals."""
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, float):
-        return str(int(value)) if value.is_integer() and abs(value) < 1e16 else repr(value)
-    return str(value)
-
-
-def _cell_value(cell: ET.Element, strings: list[str]):
+def _cell(cell: ET.Element, strings: list[str]) -> tuple[str, str] | None:
+    """A cell's kind and text, None if it is empty."""
     kind = cell.get("t", "n")
-    raw = None
-    inline = []
+    text = None
     for child in cell:
         tag = _local(child.tag)
         if tag == "v":
-            raw = child.text
+            text = child.text
         elif tag == "is":
-            inline.extend((t.text or "") for t in child.iter() if _local(t.tag) == "t")
-    if kind == "inlineStr":
-        text = "".join(inline)
-    elif kind == "s":
-        text = strings[int(raw)] if raw is not None else None
-    elif kind in ("str", "d"):
-        text = raw
-    elif kind == "b":
-        return None if raw is None else raw.strip() in ("1", "true")
-    elif raw is None or raw.strip() == "":
+            text = "".join((t.text or "") for t in child.iter() if _local(t.tag) == "t")
+    if not text:
         return None
-    elif kind == "e":
-        text = CellError(raw)
-    else:
-        try:
-            return float(raw)
-        except ValueError:
-            text = CellError(raw)
-    if text is None or text == "" or text in NULL_TOKENS:
-        return None
-    return text
+    if kind == "s":
+        text = strings[int(text)]
+    return {"n": NUMBER, "b": BOOLEAN, "e": ERROR}.get(kind, TEXT), text
 
 
-def _record(row_no: int, cells: dict[int, object], columns: dict[int, str], date1904: bool,
-            day_first: bool) -> dict:
-    """One bid row, with a fault for each cell that can't be read."""
-    record: dict = dict.fromkeys(HEADER_COLUMNS.values())
-    record["sheet_row"], record["faults"] = row_no, []
-    for i, header in columns.items():
-        value, column = cells.get(i), HEADER_COLUMNS[header]
-        if value is None:
-            continue
-        try:
-            if column == "ts":
-                record[column] = _to_timestamp(value, date1904, day_first)
-            elif column in NUMERIC_COLUMNS:
-                record[column] = _to_number(value)
-            elif not isinstance(value, CellError):
-                record[column] = _to_text(value)
-        except (ValueError, OverflowError):
-            record["faults"].append(fault(UNREADABLE_CELL, row_no, header, _to_text(value)))
-    return record
-
-
-def _sheet_rows(content: bytes, name: str, chunk_rows: int, day_first: bool) -> Iterator[list[dict]]:
+def _sheet_rows(content: bytes, name: str, chunk_rows: int) -> Iterator[list[dict]]:
     zf = zipfile.ZipFile(io.BytesIO(content))
     part, date1904 = _first_sheet_part(zf)
     strings = _shared_strings(zf)
@@ -275,14 +162,14 @@ def _sheet_rows(content: bytes, name: str, chunk_rows: int, day_first: bool) ->
         missing = [h for h in REQUIRED_HEADERS if h not in headers.values()]
         if missing:
             raise WorkbookError(f"workbook {name!r} lacks required header(s): {', '.join(missing)}",
-                                [fault(MISSING_COLUMN, column_name=h) for h in missing])
+                                [fault(MISSING_COLUMN, h) for h in missing])
 
     for _, el in ET.iterparse(zf.open(part), events=("end",)):
         if _local(el.tag) != "row":
             continue
         row_no = int(el.get("r") or next_row)
         next_row = row_no + 1
-        cells: dict[int, object] = {}
+        cells: dict[int, tuple[str, str] | None] = {}
         pos = 0
         for cell in el:
             if _local(cell.tag) != "c":
@@ -291,17 +178,19 @@ def _sheet_rows(content: bytes, name: str, chunk_rows: int, day_first: bool) ->
             if ref:
                 match = _CELL_REF.match(ref)
                 pos = _column_index(match.group(1)) if match else pos
-            cells[pos] = _cell_value(cell, strings)
+            cells[pos] = _cell(cell, strings)
             pos += 1
         el.clear()
         if columns is None:
             columns = {}
-            for i, header in cells.items():
+            for i, cell in cells.items():
+                header = cell[1] if cell else None
                 if header in HEADER_COLUMNS and header not in columns.values():
                     columns[i] = header
             check(columns)
             continue
-        chunk.append(_record(row_no, cells, columns, date1904, day_first))
+        chunk.append({"sheet_row": row_no, "date1904": date1904,
+                      **{HEADER_COLUMNS[header]: cells.get(i) for i, header in columns.items()}})
         if len(chunk) >= chunk_rows:
             yield chunk
             chunk = []
@@ -311,20 +200,17 @@ def _sheet_rows(content: bytes, name: str, chunk_rows: int, day_first: bool) ->
         yield chunk
 
 
-def iter_sheet_rows(content: bytes, name: str, chunk_rows: int = 50_000,
-                    day_first: bool = True) -> Iterator[list[dict]]:
-    """Yield chunks of bid rows from the first sheet of one workbook.
+def iter_sheet_rows(content: bytes, name: str, chunk_rows: int = 50_000) -> Iterator[list[dict]]:
+    """Yield chunks of rows from the first sheet of one workbook.
 
-    Each row is a dict with ``sheet_row`` (1-based, header = 1), the bid
-    columns and ``faults``, a list with one :func:`fault` per unreadable cell.
-    Typed dates are day first (15/05/2023) unless ``day_first`` is false; a
-    date that only fits the other order is unreadable, not guessed at.
-    Raises :class:`WorkbookError` naming ``name`` when the file is not a
-    readable workbook or lacks a required header; damage may show only after
-    some chunks.
+    Each row is a dict with ``sheet_row`` (1-based, header = 1), ``date1904``
+    (dates count from 1904, not 1900) and the bid columns that the sheet has,
+    each a (kind, text) pair or None.  Raises :class:`WorkbookError` naming
+    ``name`` when the file is not a readable workbook or lacks a required
+    header; damage may show only after some chunks.
     """
     try:
-        yield from _sheet_rows(content, name, chunk_rows, day_first)
+        yield from _sheet_rows(content, name, chunk_rows)
     except WorkbookError:
         raise
     except _DAMAGE as exc:

@@ -10,7 +10,7 @@ import zipfile
 import pytest
 
 from lanerates.sources import xlsx
-from lanerates.sources.workbooks import ingest_workbooks, read_faults
+from lanerates.sources.workbooks import ingest_workbooks, read_faults, workbook_rows
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RNS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -76,19 +76,25 @@ T0 = dt.datetime(2023, 5, 1, 8, 30, 15)
 ROW = [T0, 25000.0, 640.0, 25100.0, 25500.0, None, "KORVANA", "Kesarganj, DH", "713001", "9 MT"]
 
 
-def _read(path, name="w.xlsx"):
+def _cells(path, name):
     with open(path, "rb") as fh:
-        return [r for chunk in xlsx.iter_sheet_rows(fh.read(), name) for r in chunk]
+        return [row for chunk in xlsx.iter_sheet_rows(fh.read(), name) for row in chunk]
+
+
+def _read(spark, path, day_first=True):
+    files = spark.read.format("binaryFile").load(path)
+    rows = workbook_rows(files, os.path.dirname(path), day_first=day_first).orderBy("sheet_row").collect()
+    return [row.asDict(recursive=True) for row in rows]
 
 
 @pytest.mark.parametrize("shared", [True, False])
 @pytest.mark.parametrize("date1904", [False, True])
-def test_reads_first_sheet_values(shared, date1904):
+def test_reads_first_sheet_values(spark, shared, date1904):
     folder = tempfile.mkdtemp(prefix="wb-")
     path = os.path.join(folder, "a.xlsx")
     odd = [None, "NA", None, "N/A", None, None, " Korvana ", "NULL", 713001.0, "#N/A"]
     make_workbook(path, [HEADER, ROW, odd, [None] * 10], shared=shared, date1904=date1904)
-    rows = _read(path)
+    rows = _read(spark, path)
     assert [r["sheet_row"] for r in rows] == [2, 3, 4]
     first = rows[0]
     assert first["ts"] == T0 and first["rate"] == 25000.0 and first["l3_bid"] is None
@@ -97,7 +103,7 @@ def test_reads_first_sheet_values(shared, date1904):
     assert second["rate"] is None and second["l1_bid"] is None
     assert second["origin_state"] == " Korvana " and second["delivery_location"] is None
     assert second["delivery_pincode"] == "713001" and second["truck_capacity"] is None
-    assert all(v is None for k, v in rows[2].items() if k not in ("sheet_row", "faults"))
+    assert all(v is None for k, v in rows[2].items() if k not in ("source_path", "sheet_row", "faults"))
     assert all(r["faults"] == [] for r in rows)
 
 
@@ -106,16 +112,16 @@ def test_first_sheet_follows_workbook_order():
     path = os.path.join(folder, "b.xlsx")
     make_workbook(path, [HEADER, ROW], extra_first=True)
     with pytest.raises(xlsx.WorkbookError, match="b.xlsx"):
-        _read(path, "b.xlsx")
+        _cells(path, "b.xlsx")
 
 
-def test_optional_bid_columns_may_be_absent():
+def test_optional_bid_columns_may_be_absent(spark):
     folder = tempfile.mkdtemp(prefix="wb-")
     path = os.path.join(folder, "c.xlsx")
     header = [h for h in HEADER if h not in ("L2_Last_Bid", "L3_Last_Bid")] + ["Remarks"]
     row = [v for i, v in enumerate(ROW) if i not in (4, 5)] + ["late"]
     make_workbook(path, [header, row])
-    (only,) = _read(path)
+    (only,) = _read(spark, path)
     assert only["l2_bid"] is None and only["l3_bid"] is None and only["km"] == 640.0
 
 
@@ -124,7 +130,7 @@ def test_missing_header_names_the_file():
     path = os.path.join(folder, "d.xlsx")
     make_workbook(path, [[h for h in HEADER if h != "Km"], ROW[:2] + ROW[3:]])
     with pytest.raises(xlsx.WorkbookError, match="d.xlsx.*Km"):
-        _read(path, "d.xlsx")
+        _cells(path, "d.xlsx")
 
 
 def test_ingest_resumes_without_loss_or_doubles(spark):
@@ -178,37 +184,54 @@ def test_bad_workbooks_are_set_aside_and_named(spark):
     assert read_faults(spark, table).count() == 4
 
 
-@pytest.mark.parametrize("text, day_first, want", [
+TYPED_DATES = [
     ("15/05/2023 08:30", True, dt.datetime(2023, 5, 15, 8, 30)),
     ("05/15/2023 08:30:09", False, dt.datetime(2023, 5, 15, 8, 30, 9)),
     ("05/06/2023", True, dt.datetime(2023, 6, 5)),
     ("5-Jun-23 12:05 AM", True, dt.datetime(2023, 6, 5, 0, 5)),
     (" 2023-06-05 23:59:59.5 ", True, dt.datetime(2023, 6, 5, 23, 59, 59, 500_000)),
+    ("5 Jun 2023", False, dt.datetime(2023, 6, 5)), ("2023-06-05T10:00:00+05:30", True, dt.datetime(2023, 6, 5, 10)),
+    ("5-Foo-23", True, None), ("13:00 PM", True, None), ("5/6/2023 13:00 PM", True, None), ("2023-02-30", True, None),
     ("05/15/2023", True, None), ("31/02/2023", True, None), ("soon", True, None), ("5/6/2023 25:00", True, None),
-])
-def test_typed_dates(text, day_first, want):
+]
+
+
+@pytest.mark.parametrize("day_first", [True, False])
+def test_typed_dates(spark, day_first):
+    cases = [(text, want) for text, order, want in TYPED_DATES if order == day_first]
     path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
-    make_workbook(path, [HEADER, [text, *ROW[1:]]])
-    with open(path, "rb") as fh:
-        ((row,),) = xlsx.iter_sheet_rows(fh.read(), "t.xlsx", day_first=day_first)
-    assert row["ts"] == want
-    assert [f["cell_text"] for f in row["faults"]] == ([text] if want is None else [])
+    make_workbook(path, [HEADER, *([text, *ROW[1:]] for text, _ in cases)])
+    rows = _read(spark, path, day_first)
+    assert [row["ts"] for row in rows] == [want for _, want in cases]
+    assert [[f["cell_text"] for f in row["faults"]] for row in rows] == [[text] if want is None else [] for text, want in cases]
 
 
-@pytest.mark.parametrize("text, want", [
+TYPED_NUMBERS = [
     ("25,000", 25000.0), ("-1,234.5", -1234.5), ("1,25,000", 125000.0), (" 640 ", 640.0), ("1.5e3", 1500.0),
     ("25,5", None), ("1_000", None), ("inf", None), ("Rs", None), ("1e999", None),
-])
-def test_typed_numbers(text, want):
+]
+
+
+def test_typed_numbers(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
-    make_workbook(path, [HEADER, [T0, text, *ROW[2:]]])
-    (row,) = _read(path)
-    assert row["rate"] == want
-    assert [(f["column_name"], f["cell_text"]) for f in row["faults"]] == ([("Last_L1_Rate", text)] if want is None else [])
+    make_workbook(path, [HEADER, *([T0, text, *ROW[2:]] for text, _ in TYPED_NUMBERS)])
+    rows = _read(spark, path)
+    assert [row["rate"] for row in rows] == [want for _, want in TYPED_NUMBERS]
+    assert [[(f["column_name"], f["cell_text"]) for f in row["faults"]] for row in rows] == [
+        [("Last_L1_Rate", text)] if want is None else [] for text, want in TYPED_NUMBERS]
 
 
-def test_dates_out_of_range_are_faults():
+def test_dates_out_of_range_are_faults(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
     make_workbook(path, [HEADER, [1e12, *ROW[1:]]])
-    (row,) = _read(path)
+    (row,) = _read(spark, path)
     assert row["ts"] is None and row["faults"][0]["cell_text"] == "1000000000000"
+
+
+def test_numbers_in_text_columns(spark):
+    cases = {713001.0: "713001", 9.5: "9.5", 12345678.25: "12345678.25", 0.0005: "0.0005", -3.0: "-3"}
+    path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "t.xlsx")
+    make_workbook(path, [HEADER, *([*ROW[:9], value] for value in cases)])
+    rows = _read(spark, path)
+    assert [row["truck_capacity"] for row in rows] == list(cases.values())
+    assert all(row["faults"] == [] for row in rows)
