@@ -5,10 +5,15 @@ its ``text`` as the file holds it.  Dates are serial numbers in the 1900 or 1904
 system or typed text; amounts are numbers or typed text with grouped digits.
 Nothing is lost without a trace: a cell that can't be read as its column's kind
 gives null and a fault with the text as typed.
+
+Text matching is what costs time here, so each pattern is applied to a cell
+once and its result is passed on (:func:`_with`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +38,33 @@ _DAYS_TO_1904 = 1462
 #: Serial days of the years 1 to 9999.
 _FIRST_DAY, _DAY_AFTER_LAST = -693_593, 2_958_466
 _LARGEST_DOUBLE = 1.7976931348623157e308
+#: Separates the groups of a match; no XML text can hold it.
+_BETWEEN = "\x01"
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _groups(text: Column, pattern: str, *numbers: int) -> Column:
+    """The texts of a pattern's groups from one match, '' for those that are absent."""
+    return F.split(F.regexp_replace(text, pattern, _BETWEEN.join(f"${n}" for n in numbers)), _BETWEEN)
 
 
 def _finite(text: Column) -> Column:
-    number = text.try_cast("double")
-    return F.when(F.abs(number) <= _LARGEST_DOUBLE, number)
+    return _with(text.try_cast("double"), lambda number: F.when(F.abs(number) <= _LARGEST_DOUBLE, number))
 
 
 def shown(cell: Column) -> Column:
     """A cell's text as a reader of the sheet sees it: whole numbers without decimals."""
-    number = _finite(cell["text"])
-    size = F.abs(number)
-    digits = (F.when((size < 1e16) & (number == F.floor(number)), number.try_cast("bigint").cast("string"))
-              .when((size >= 1e-3) & (size < 1e7) | (size >= 1e16), number.cast("string"))
-              .otherwise(F.regexp_replace(number.try_cast("decimal(38,20)").cast("string"), r"0+$", "")))
-    return (F.when(cell["kind"] == NUMBER, F.coalesce(digits, cell["text"]))
+    def digits(number: Column) -> Column:
+        size = F.abs(number)
+        return (F.when((size < 1e16) & (number == F.floor(number)), number.try_cast("bigint").cast("string"))
+                .when((size >= 1e-3) & (size < 1e7) | (size >= 1e16), number.cast("string"))
+                .otherwise(F.regexp_replace(number.try_cast("decimal(38,20)").cast("string"), r"0+$", "")))
+
+    return (F.when(cell["kind"] == NUMBER, F.coalesce(_with(_finite(cell["text"]), digits), cell["text"]))
             .when(cell["kind"] == BOOLEAN, F.when(F.trim(cell["text"]).isin("1", "true"), "TRUE").otherwise("FALSE"))
             .otherwise(cell["text"]))
 
@@ -61,8 +78,8 @@ def text_value(cell: Column) -> Column:
 def number_value(cell: Column) -> Column:
     """The amount in a numeric cell or in one typed as text, else null."""
     typed = F.trim(cell["text"])
-    return (F.when(cell["kind"] == NUMBER, _finite(cell["text"]))
-            .when((cell["kind"] == TEXT) & typed.rlike(_NUMBER), _finite(F.replace(typed, F.lit(","), F.lit("")))))
+    return _finite(F.when(cell["kind"] == NUMBER, cell["text"])
+                   .when((cell["kind"] == TEXT) & typed.rlike(_NUMBER), F.replace(typed, F.lit(","), F.lit(""))))
 
 
 def serial_timestamp(days: Column) -> Column:
@@ -79,35 +96,38 @@ def typed_timestamp(text: Column, day_first: bool) -> Column:
     Dates are day first (15/05/2023) unless ``day_first`` is false; a date that
     only fits the other order is null, not guessed at.
     """
-    def part(pattern: str, group: int, of: Column = text) -> Column:
-        return F.regexp_extract(of, pattern, group)
-
-    year_first = text.rlike(_YEAR_FIRST)
-    first, second, year = part(_YEAR_LAST, 1), part(_YEAR_LAST, 3), part(_YEAR_LAST, 4)
-    named = F.array_position(F.transform(F.array(*map(F.lit, MONTHS)), lambda month: month.startswith(F.lower(second))), True)
-    numbered = second.try_cast("int")
-    day, month = (first.try_cast("int"), numbered) if day_first else (F.when(numbered.isNull(), first.try_cast("int")).otherwise(numbered),
-                                                                     first.try_cast("int"))
-    month = F.when(numbered.isNull(), named.cast("int")).otherwise(month)
-    year = year.try_cast("int") + F.when(F.length(year) == 2, 2000).otherwise(0)
-
-    clock = F.when(year_first, part(_YEAR_FIRST, 4)).otherwise(F.trim(part(_YEAR_LAST, 5)))
-    clock = F.when(clock == "", "0:00").otherwise(clock)
-    hour, half = part(_CLOCK, 1, clock).try_cast("int"), F.lower(part(_CLOCK, 4, clock))
+    # Year, month, day and clock, or year, day, month and clock.
+    order = (4, 3, 1, 5) if day_first else (4, 1, 3, 5)
+    date = (F.when(text.rlike(_YEAR_FIRST), _groups(text, _YEAR_FIRST, 1, 2, 3, 4))
+            .when(text.rlike(_YEAR_LAST), F.transform(_groups(text, _YEAR_LAST, *order), lambda part: F.trim(part))))
+    return _with(date, lambda date: _with(_groups(F.when(date[3] == "", "0:00").otherwise(date[3]), _CLOCK, 1, 2, 3, 4),
+                                          lambda clock: _moment(date, clock)))
+
+
+def _moment(date: Column, clock: Column) -> Column:
+    """The moment of a date (year, month, day) and a clock (hour, minute, second, am or pm) given as texts.
+
+    A month's name may also stand in the day's place.
+    """
+    def month(text: Column) -> Column:
+        named = F.array_position(F.transform(F.array(*map(F.lit, MONTHS)), lambda name: name.startswith(F.lower(text))), True)
+        return F.coalesce(text.try_cast("int"), named.cast("int"))
+
+    swapped = date[2].rlike("^[A-Za-z]")
+    year = date[0].try_cast("int") + F.when(F.length(date[0]) == 2, 2000).otherwise(0)
+    hour, half = clock[0].try_cast("int"), F.lower(F.get(clock, F.lit(3)))
     hour = (F.when(half == "", hour)
             .when(hour.between(1, 12), hour % 12 + F.when(half == "pm", 12).otherwise(0)))
-    second_of_minute = F.coalesce(part(_CLOCK, 3, clock).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)"))
+    second = F.coalesce(F.get(clock, F.lit(2)).try_cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)"))
     return F.try_make_timestamp_ntz(
-        F.when(year_first, part(_YEAR_FIRST, 1).try_cast("int")).otherwise(year),
-        F.when(year_first, part(_YEAR_FIRST, 2).try_cast("int")).otherwise(month),
-        F.when(year_first, part(_YEAR_FIRST, 3).try_cast("int")).otherwise(day),
-        hour, part(_CLOCK, 2, clock).try_cast("int"), F.when(second_of_minute < 60, second_of_minute))
+        year, month(F.when(swapped, date[2]).otherwise(date[1])), F.when(swapped, date[1]).otherwise(date[2]).try_cast("int"),
+        hour, F.get(clock, F.lit(1)).try_cast("int"), F.when(second < 60, second))
 
 
 def timestamp_value(cell: Column, date1904: Column, day_first: bool) -> Column:
     """The moment in a date cell or in one typed as text, else null."""
     days = _finite(cell["text"]) + F.when(date1904, _DAYS_TO_1904).otherwise(0)
-    return (F.when(cell["kind"] == NUMBER, serial_timestamp(days))
+    return (F.when(cell["kind"] == NUMBER, _with(days, serial_timestamp))
             .when(cell["kind"] == TEXT, typed_timestamp(F.trim(cell["text"]), day_first)))
 
 
@@ -118,11 +138,19 @@ def typed_bids(rows: DataFrame, day_first: bool = True) -> DataFrame:
     """
     cells = {name: F.when(~F.col(name)["text"].isin(NULL_TOKENS), F.col(name)) for name in HEADER_COLUMNS.values()}
     rows = rows.withColumns(cells)
-    typed = {name: text_value(F.col(name)) for name in cells}
-    typed |= {name: number_value(F.col(name)) for name in NUMERIC_COLUMNS}
-    typed["ts"] = timestamp_value(F.col("ts"), F.col("date1904"), day_first)
-    checked = {header: name for header, name in HEADER_COLUMNS.items() if name == "ts" or name in NUMERIC_COLUMNS}
-    unread = [F.when(F.col(name).isNotNull() & typed[name].isNull(),
-                     F.struct(F.lit(UNREADABLE_CELL).alias("reason"), "sheet_row", F.lit(header).alias("column_name"),
-                              shown(F.col(name)).alias("cell_text"))) for header, name in checked.items()]
-    return rows.withColumns(typed | {"faults": F.coalesce("faults", F.array_compact(F.array(*unread)))})
+    texts = [name for name in cells if name != "ts" and name not in NUMERIC_COLUMNS]
+    typed = rows.withColumns({"text_values": F.transform(F.array(*texts), text_value),
+                              "amounts": F.transform(F.array(*NUMERIC_COLUMNS), number_value),
+                              "moment": timestamp_value(F.col("ts"), F.col("date1904"), day_first)})
+    values = {"ts": F.col("moment")}
+    values |= {name: F.col("text_values")[k] for k, name in enumerate(texts)}
+    values |= {name: F.col("amounts")[k] for k, name in enumerate(NUMERIC_COLUMNS)}
+    unread = {header: F.col(name).isNotNull() & values[name].isNull() for header, name in HEADER_COLUMNS.items()
+              if name not in texts}
+    faults = F.array(*[F.when(is_unread, F.struct(F.lit(header).alias("column_name"),
+                                                  F.col(HEADER_COLUMNS[header]).alias("cell")))
+                       for header, is_unread in unread.items()])
+    listed = F.transform(F.array_compact(faults), lambda found: F.struct(
+        F.lit(UNREADABLE_CELL).alias("reason"), F.col("sheet_row").alias("sheet_row"),
+        found["column_name"].alias("column_name"), shown(found["cell"]).alias("cell_text")))
+    return typed.withColumns(values | {"faults": F.coalesce("faults", listed)}).drop("text_values", "amounts", "moment")
