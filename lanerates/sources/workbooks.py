@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lanerates.sources import cells, xlsx
+from lanerates.sources import cells, plain_sheets, xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(plain_sheets)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINARY_SCHEMA = T.StructType([
@@ -84,6 +85,14 @@ def relative_path(path: str, root: str) -> str:
     return path[idx + len(marker):] if idx >= 0 else path
 
 
+def _batch(name: str, date1904: bool, numbers: pa.Array, columns: dict[str, pa.StructArray]) -> pa.RecordBatch:
+    """Rows of one workbook from the cells of its columns."""
+    known = {"source_path": pa.repeat(name, len(numbers)), "sheet_row": numbers,
+             "date1904": pa.repeat(date1904, len(numbers)), **columns}
+    return pa.RecordBatch.from_arrays([known.get(field.name, pa.nulls(len(numbers), field.type))
+                                       for field in _CELLS_SCHEMA], schema=_CELLS_SCHEMA)
+
+
 def _loaded(name: str, content: bytes, chunk_rows: int) -> list[pa.RecordBatch]:
     """The cells of one workbook, or its faults.
 
@@ -91,6 +100,9 @@ def _loaded(name: str, content: bytes, chunk_rows: int) -> list[pa.RecordBatch]:
     a workbook damaged further on must give none.
     """
     try:
+        plain = plain_sheets.read_plain_sheet(content, name)
+        if plain is not None:
+            return [_batch(name, *piece) for piece in plain]
         return [pa.RecordBatch.from_pylist([row | {"source_path": name} for row in chunk], _CELLS_SCHEMA)
                 for chunk in xlsx.iter_sheet_rows(content, name, chunk_rows)]
     except xlsx.WorkbookError as error:
