@@ -40,8 +40,10 @@ def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
     return model_rows(cut_lineage(complete_cases(cleaned(spark, folder)).select("bid_id", *MODEL_INPUTS)))
 
 
-#: Partitions of the forest's input.
+#: Least number of partitions of the forest's input, and the most rows that one holds on average.
+#: Training keeps about 500 bytes a row (a count for each tree), so a partition stays near 250 MB.
 FOREST_PARTITIONS = 32
+FOREST_PARTITION_ROWS = 500_000
 
 
 def model_rows(complete: DataFrame) -> DataFrame:
@@ -54,15 +56,18 @@ def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str,
                  partitions: int = FOREST_PARTITIONS) -> TrainedForest:
     """Code, split and fit the forest on complete cleaned bids; write the artefacts.
 
-    The complete cases are spread by bid_id over ``partitions`` partitions and
-    stored once in the shared work folder.  The number is fixed because the
-    trees' row samples depend on it: the same bids give the same forest on any
-    cluster.  Raise it with the table, so that a partition fits in memory.
+    The complete cases are spread by bid_id over at least ``partitions``
+    partitions and stored in the shared work folder.  Their number grows with
+    the rows, so that a partition fits in memory, and depends on nothing else,
+    because the trees' row samples depend on it: the same bids give the same
+    forest on any cluster.
     Codes, the split, training and scoring all read that stored table, so
     cleaning runs once and an executor loss costs one partition.
     ``out_dir`` must not exist yet: nothing already there is replaced.
     """
-    stored = cut_lineage(complete.select("bid_id", *MODEL_INPUTS).repartition(partitions, "bid_id"))
+    stored = cut_lineage(complete.select("bid_id", *MODEL_INPUTS))
+    partitions = max(partitions, -(-stored.count() // FOREST_PARTITION_ROWS))
+    stored = cut_lineage(stored.repartition(partitions, "bid_id"))
     codes_path = f"{out_dir}/codes"
     ml.encode_categories(stored).write.parquet(codes_path)
     rows = ml.model_input(stored, spark.read.parquet(codes_path))

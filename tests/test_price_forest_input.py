@@ -20,3 +20,14 @@ def test_appended_rows_are_used(spark, small_dir):
         split = pricing.train_test_split(spark, folder)
         assert tested[-1] == split.where("split = 'test'").count()
     assert tested[1] > 1.5 * tested[0]
+
+
+def test_partitions_grow_with_the_rows(spark, small_dir, monkeypatch):
+    seen = []
+    fit = pricing.ml.fit_price_forest
+    monkeypatch.setattr(pricing, "FOREST_PARTITION_ROWS", 50)
+    monkeypatch.setattr(pricing.ml, "fit_price_forest",
+                        lambda train, *rest: (seen.append((train.rdd.getNumPartitions(), train.count())), fit(train, *rest))[1])
+    pricing.train_price_model(spark, small_dir, settings=ForestSettings(num_trees=2))
+    ((partitions, rows),) = seen
+    assert partitions >= rows / 50
