@@ -9,7 +9,9 @@ Steps, all on Spark:
    sort below ``'3333'``, so the split depends neither on row order nor on
    partitioning, and rows sharing a bid id share a side;
 3. :func:`fit_price_forest` trains an MLlib ``RandomForestRegressor``
-   (100 trees, every feature available to every split, seed 42);
+   (100 trees, every feature available to every split, seed 42) on
+   :func:`training_points`, which merge alike trips, so that its time
+   depends on how much trips differ rather than on their number;
 4. :func:`model_metrics` and :func:`feature_importance` summarise it.
 
 The default features include ``l1_bid``, which cleaning fills from the rate
@@ -21,8 +23,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,15 @@ FEATURE_NAMES = {"km": "Distance", "state_code": "State", "capacity_code": "Capa
 #: Category columns and the code columns made from them.
 CODED = {"origin_state": "state_code", "truck_capacity": "capacity_code"}
 
+#: Features with many values, which the forest sees in steps of about equally many rows.
+MEASURES = ("km", "l1_bid")
+STEP_ERROR = 0.001
+#: Points that trips of one kind are dealt to, so that each tree draws other parts of them.
+POINTS_PER_KIND = 4
+#: Least number of partitions of the training points, and the most points that one holds on average.
+POINT_PARTITIONS = 32
+PARTITION_POINTS = 250_000
+
 SEED = 42
 TEST_PREFIX = "42:"
 TEST_BELOW = "3333"
@@ -96,18 +107,42 @@ def model_input(complete: DataFrame, codes: DataFrame | None = None) -> DataFram
                       split_column().alias("split"))
 
 
+def training_points(stepped: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """``(*inputs, rate, trips)``: training rows with equal inputs merged into a few weighted points.
+
+    A regression tree compares sums and counts of rates, and rows with equal
+    inputs always fall on the same side of a split.  So their mean rate and
+    number lead to the same splits as the rows themselves.  The points' number
+    is bounded by the kinds of trips.  Their order and partitions depend on
+    nothing but the points, because the trees' samples depend on them.
+    """
+    part = F.pmod(F.xxhash64("bid_id"), F.lit(POINTS_PER_KIND)).alias("part")
+    points = cut_lineage(stepped.groupBy(*inputs, part).agg(F.avg("rate").alias("rate"),
+                                                            F.count(F.lit(1)).cast("double").alias("trips")))
+    partitions = max(POINT_PARTITIONS, -(-points.count() // PARTITION_POINTS))
+    return points.repartition(partitions, *inputs, "part").sortWithinPartitions(*inputs, "part").drop("part")
+
+
 def fit_price_forest(train: DataFrame, features: Sequence[str] = FEATURES,
                      settings: ForestSettings = ForestSettings()) -> PipelineModel:
-    """Fit the forest on the training rows (label ``rate``)."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features",
-                                handleInvalid="error")
+    """Fit the forest on the training rows (label ``rate``).
+
+    The fitted pipeline takes rows with the plain ``features``; it puts
+    distances and bids into the steps that the forest was trained with.
+    """
+    measures = [f for f in features if f in MEASURES]
+    inputs = [f"{f}_step" if f in measures else f for f in features]
+    steps = QuantileDiscretizer(inputCols=measures, outputCols=[f"{f}_step" for f in measures],
+                                numBuckets=settings.max_bins, relativeError=STEP_ERROR).fit(train)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")
     forest = RandomForestRegressor(
-        featuresCol="features", labelCol="rate", predictionCol="prediction",
+        featuresCol="features", labelCol="rate", weightCol="trips", predictionCol="prediction",
         numTrees=settings.num_trees, maxDepth=settings.max_depth, maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_instances_per_node,
         subsamplingRate=settings.subsampling_rate, featureSubsetStrategy="all",
         maxMemoryInMB=settings.max_memory_mb, cacheNodeIds=True, seed=settings.seed)
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    points = assembler.transform(training_points(steps.transform(train), inputs))
+    return PipelineModel(stages=[steps, assembler, forest.fit(points)])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
