@@ -145,9 +145,22 @@ def fit_price_forest(train: DataFrame, features: Sequence[str] = FEATURES,
     return PipelineModel(stages=[steps, assembler, forest.fit(points)])
 
 
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``prediction`` of a forest from :func:`fit_price_forest`.
+
+    Rows that the forest can't tell apart get the same rate, so all trees are
+    asked once for each kind of trip, not for each row.
+    """
+    steps, assembler, forest = model.stages
+    inputs = assembler.getInputCols()
+    stepped = steps.transform(rows)
+    kinds = forest.transform(assembler.transform(stepped.select(*inputs).distinct()))
+    return join_lookup(stepped, kinds.select(*inputs, "prediction"), inputs)
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``(bid_id, rate, prediction)`` for the given rows."""
-    return model.transform(rows).select("bid_id", "rate", "prediction")
+    return predict(model, rows).select("bid_id", "rate", "prediction")
 
 
 def suggest_rates(model: PipelineModel, codes: DataFrame, bids: DataFrame) -> DataFrame:

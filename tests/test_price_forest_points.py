@@ -1,4 +1,4 @@
-"""The price forest trains on merged trips."""
+"""The price forest trains on merged trips and prices each kind of trip once."""
 
 from __future__ import annotations
 
@@ -25,3 +25,11 @@ def test_points_hold_every_trip_and_are_bounded_by_kinds(spark, monkeypatch):
         points = seen[-1].agg(F.count("*"), F.sum("trips"), F.sum(F.col("trips") * F.col("rate"))).first()
         assert points[0] <= 8 * 3 * 2 * model.POINTS_PER_KIND
         assert points[1] == number and points[2] == pytest.approx(rows.agg(F.sum("rate")).first()[0])
+
+
+def test_scores_are_those_of_each_row(spark):
+    rows = trips(spark, 2_000)
+    rows = rows.union(rows.limit(5))
+    forest = model.fit_price_forest(rows, model.FEATURES_WITHOUT_BID, model.ForestSettings(num_trees=3, max_depth=4))
+    plain = forest.transform(rows).select("bid_id", "rate", "prediction")
+    assert sorted(model.score(forest, rows).collect()) == sorted(plain.collect())
