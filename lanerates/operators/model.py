@@ -174,7 +174,7 @@ def suggest_rates(model: PipelineModel, codes: DataFrame, bids: DataFrame) -> Da
     known = F.col(inputs[0]).isNotNull() & F.col(inputs[1]).isNotNull() & F.col(inputs[2]).isNotNull()
     # The forest takes no nulls; what it makes of their stand-ins is dropped.
     ready = coded.withColumns({"known": known, "given_km": F.col("km")}).na.fill(-1, inputs)
-    return model.transform(ready).select(
+    return predict(model, ready).select(
         *[F.col("given_km").alias(c) if c == "km" else F.col(c) for c in bids.columns], F.when(F.col("known"), F.col("prediction")).alias("prediction"))
 
 
