@@ -41,7 +41,6 @@ def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Least number of partitions of the forest's input, and the most rows that one holds on average.
-#: Training keeps about 500 bytes a row (a count for each tree), so a partition stays near 250 MB.
 FOREST_PARTITIONS = 32
 FOREST_PARTITION_ROWS = 500_000
 
@@ -58,9 +57,7 @@ def train_forest(spark: SparkSession, complete: DataFrame, features: tuple[str,
 
     The complete cases are spread by bid_id over at least ``partitions``
     partitions and stored in the shared work folder.  Their number grows with
-    the rows, so that a partition fits in memory, and depends on nothing else,
-    because the trees' row samples depend on it: the same bids give the same
-    forest on any cluster.
+    the rows, so that no task reads more as the table grows.
     Codes, the split, training and scoring all read that stored table, so
     cleaning runs once and an executor loss costs one partition.
     ``out_dir`` must not exist yet: nothing already there is replaced.
