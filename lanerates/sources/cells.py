@@ -6,13 +6,16 @@ system or typed text; amounts are numbers or typed text with grouped digits.
 Nothing is lost without a trace: a cell that can't be read as its column's kind
 gives null and a fault with the text as typed.
 
-Text matching is what costs time here, so each pattern is applied to a cell
-once and its result is passed on (:func:`_with`).
+Text matching is what costs time here.  So usual cells take a short way of plain
+expressions, which Spark compiles, and for all others each pattern is applied
+once and its result passed on (:func:`_with`), which it interprets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ MONTHS = ["january", "february", "march", "april", "may", "june", "july", "augus
 _NUMBER = r"^[-+]?(\d{1,3}(,\d{2,3})*,\d{3}|\d+)?(\.\d*)?([eE][-+]?\d+)?$"
 _YEAR_FIRST = r"^(\d{4})[-/](\d{2})[-/](\d{2})(?:[T ](.+?)(?:Z|[-+]\d{2}:?\d{2})?)?$"
 _YEAR_LAST = r"^(\d{1,2})([-/. ])(\d{1,2}|[A-Za-z]{3,9})\2(\d{4}|\d{2})(?:[ T,]+(.+))?$"
+#: Dates as forms and exports write them, 15/05/2023 08:30:15.
+_USUAL_DATE = r"^\d\d/\d\d/\d{4} \d\d:\d\d:\d\d$"
 _CLOCK = r"^(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d{1,6})?))?\s*([AaPp][Mm])?$"
 
 #: Days from the 1900 system's day 0 to the 1904 system's.
@@ -71,15 +76,18 @@ def shown(cell: Column) -> Column:
 
 def text_value(cell: Column) -> Column:
     """The text of a cell, null for errors and for numeric cells without a number."""
-    readable = (cell["kind"] != ERROR) & ((cell["kind"] != NUMBER) | _finite(cell["text"]).isNotNull())
-    return F.when(readable, shown(cell))
+    def other(cell: Column) -> Column:
+        readable = (cell["kind"] != ERROR) & ((cell["kind"] != NUMBER) | _finite(cell["text"]).isNotNull())
+        return F.when(readable, shown(cell))
 
+    return F.when(cell["kind"] == TEXT, cell["text"]).otherwise(_with(cell, other))
 
-def number_value(cell: Column) -> Column:
-    """The amount in a numeric cell or in one typed as text, else null."""
+
+def number_text(cell: Column) -> Column:
+    """The digits of the amount in a numeric cell or in one typed as text, else null."""
     typed = F.trim(cell["text"])
-    return _finite(F.when(cell["kind"] == NUMBER, cell["text"])
-                   .when((cell["kind"] == TEXT) & typed.rlike(_NUMBER), F.replace(typed, F.lit(","), F.lit(""))))
+    return (F.when(cell["kind"] == NUMBER, cell["text"])
+            .when((cell["kind"] == TEXT) & typed.rlike(_NUMBER), F.replace(typed, F.lit(","), F.lit(""))))
 
 
 def serial_timestamp(days: Column) -> Column:
@@ -96,12 +104,19 @@ def typed_timestamp(text: Column, day_first: bool) -> Column:
     Dates are day first (15/05/2023) unless ``day_first`` is false; a date that
     only fits the other order is null, not guessed at.
     """
-    # Year, month, day and clock, or year, day, month and clock.
-    order = (4, 3, 1, 5) if day_first else (4, 1, 3, 5)
-    date = (F.when(text.rlike(_YEAR_FIRST), _groups(text, _YEAR_FIRST, 1, 2, 3, 4))
-            .when(text.rlike(_YEAR_LAST), F.transform(_groups(text, _YEAR_LAST, *order), lambda part: F.trim(part))))
-    return _with(date, lambda date: _with(_groups(F.when(date[3] == "", "0:00").otherwise(date[3]), _CLOCK, 1, 2, 3, 4),
-                                          lambda clock: _moment(date, clock)))
+    day, month = (1, 4) if day_first else (4, 1)
+    usual = F.when(text.rlike(_USUAL_DATE), F.concat(text.substr(7, 4), F.lit("-"), text.substr(month, 2), F.lit("-"),
+                                                     text.substr(day, 2), text.substr(11, 9)))
+
+    def other(text: Column) -> Column:
+        # Year, month, day and clock, or year, day, month and clock.
+        order = (4, 3, 1, 5) if day_first else (4, 1, 3, 5)
+        date = (F.when(text.rlike(_YEAR_FIRST), _groups(text, _YEAR_FIRST, 1, 2, 3, 4))
+                .when(text.rlike(_YEAR_LAST), F.transform(_groups(text, _YEAR_LAST, *order), lambda part: F.trim(part))))
+        return _with(date, lambda date: _with(_groups(F.when(date[3] == "", "0:00").otherwise(date[3]), _CLOCK, 1, 2, 3, 4),
+                                              lambda clock: _moment(date, clock)))
+
+    return F.coalesce(usual.try_cast("timestamp_ntz"), _with(text, other))
 
 
 def _moment(date: Column, clock: Column) -> Column:
@@ -124,33 +139,30 @@ def _moment(date: Column, clock: Column) -> Column:
         hour, F.get(clock, F.lit(1)).try_cast("int"), F.when(second < 60, second))
 
 
-def timestamp_value(cell: Column, date1904: Column, day_first: bool) -> Column:
-    """The moment in a date cell or in one typed as text, else null."""
-    days = _finite(cell["text"]) + F.when(date1904, _DAYS_TO_1904).otherwise(0)
-    return (F.when(cell["kind"] == NUMBER, _with(days, serial_timestamp))
-            .when(cell["kind"] == TEXT, typed_timestamp(F.trim(cell["text"]), day_first)))
-
-
 def typed_bids(rows: DataFrame, day_first: bool = True) -> DataFrame:
     """``rows`` of cells with typed bid columns and ``faults``, one for each cell that can't be read.
 
     Rows that carry faults of their whole workbook keep those.
     """
-    cells = {name: F.when(~F.col(name)["text"].isin(NULL_TOKENS), F.col(name)) for name in HEADER_COLUMNS.values()}
-    rows = rows.withColumns(cells)
-    texts = [name for name in cells if name != "ts" and name not in NUMERIC_COLUMNS]
-    typed = rows.withColumns({"text_values": F.transform(F.array(*texts), text_value),
-                              "amounts": F.transform(F.array(*NUMERIC_COLUMNS), number_value),
-                              "moment": timestamp_value(F.col("ts"), F.col("date1904"), day_first)})
-    values = {"ts": F.col("moment")}
-    values |= {name: F.col("text_values")[k] for k, name in enumerate(texts)}
-    values |= {name: F.col("amounts")[k] for k, name in enumerate(NUMERIC_COLUMNS)}
-    unread = {header: F.col(name).isNotNull() & values[name].isNull() for header, name in HEADER_COLUMNS.items()
-              if name not in texts}
-    faults = F.array(*[F.when(is_unread, F.struct(F.lit(header).alias("column_name"),
-                                                  F.col(HEADER_COLUMNS[header]).alias("cell")))
-                       for header, is_unread in unread.items()])
-    listed = F.transform(F.array_compact(faults), lambda found: F.struct(
+    date = F.col("ts")
+    digits = {"ts": F.when(date["kind"] == NUMBER, date["text"])} | {name: number_text(F.col(name)) for name in NUMERIC_COLUMNS}
+    # Each step's columns are computed once and named several times in the next.
+    typed = rows.withColumns({f"{name}_value": text.try_cast("double") for name, text in digits.items()})
+    finite = {name: F.when(F.abs(f"{name}_value") <= _LARGEST_DOUBLE, F.col(f"{name}_value")) for name in digits}
+    finite["ts"] += F.when(F.col("date1904"), _DAYS_TO_1904).otherwise(0)
+    typed = typed.withColumns({f"{name}_value": value for name, value in finite.items()})
+    typed = typed.withColumn("ts_value", F.when(date["kind"] == NUMBER, serial_timestamp(F.col("ts_value")))
+                             .when(date["kind"] == TEXT, typed_timestamp(F.trim(date["text"]), day_first)))
+    unread = {header: F.col(name).isNotNull() & F.col(f"{name}_value").isNull() for header, name in HEADER_COLUMNS.items()
+              if name in digits}
+    found = F.array(*[F.when(is_unread, F.struct(F.lit(header).alias("column_name"),
+                                                 F.col(HEADER_COLUMNS[header]).alias("cell")))
+                      for header, is_unread in unread.items()])
+    listed = F.transform(F.filter(found, lambda each: ~each["cell"]["text"].isin(NULL_TOKENS)), lambda each: F.struct(
         F.lit(UNREADABLE_CELL).alias("reason"), F.col("sheet_row").alias("sheet_row"),
-        found["column_name"].alias("column_name"), shown(found["cell"]).alias("cell_text")))
-    return typed.withColumns(values | {"faults": F.coalesce("faults", listed)}).drop("text_values", "amounts", "moment")
+        each["column_name"].alias("column_name"), shown(each["cell"]).alias("cell_text")))
+    none = F.array().cast(rows.schema["faults"].dataType)
+    values = {name: F.col(f"{name}_value") if name in digits else
+              F.when(~F.col(name)["text"].isin(NULL_TOKENS), text_value(F.col(name))) for name in HEADER_COLUMNS.values()}
+    values["faults"] = F.coalesce("faults", F.when(reduce(or_, unread.values()), listed).otherwise(none))
+    return typed.withColumns(values).drop(*[f"{name}_value" for name in digits])

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lanerates.session import shared_listing
 from lanerates.sources import cells, plain_sheets, xlsx
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -153,22 +154,23 @@ def ingest_workbooks(spark: SparkSession, folder: str, table_path: str,
     :func:`read_faults` names unreadable cells and the workbooks set aside.
     Raises ``FileNotFoundError`` when the folder holds no workbook.
     """
-    try:
-        present = has_workbooks(spark, folder)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        present = False
-    if not present:
-        raise FileNotFoundError(f"no .xlsx workbook found in {folder}")
-    checkpoint = checkpoint_path or f"{table_path.rstrip('/')}/_ingest_checkpoint"
-    rows = workbook_stream(spark, folder, max_files_per_trigger, day_first=day_first)
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(table_path))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    with shared_listing(spark):
+        try:
+            present = has_workbooks(spark, folder)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            present = False
+        if not present:
+            raise FileNotFoundError(f"no .xlsx workbook found in {folder}")
+        checkpoint = checkpoint_path or f"{table_path.rstrip('/')}/_ingest_checkpoint"
+        rows = workbook_stream(spark, folder, max_files_per_trigger, day_first=day_first)
+        query = (rows.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start(table_path))
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return read_bid_table(spark, table_path)
 
 

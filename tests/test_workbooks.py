@@ -235,3 +235,34 @@ def test_numbers_in_text_columns(spark):
     rows = _read(spark, path)
     assert [row["truck_capacity"] for row in rows] == list(cases.values())
     assert all(row["faults"] == [] for row in rows)
+
+
+def test_many_folders_are_listed_in_a_few_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="wb-")
+    count = 4 * spark.sparkContext.defaultParallelism + 40
+    for k in range(count):
+        make_workbook(os.path.join(folder, str(k), "a.xlsx"), [HEADER, ROW])
+    spark.sparkContext.setJobGroup("load of many folders", "")
+    try:
+        table = ingest_workbooks(spark, folder, os.path.join(tempfile.mkdtemp(prefix="tab-"), "t"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("load of many folders")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert table.count() == count
+
+
+@pytest.mark.parametrize("day_first", [True, False])
+def test_usual_dates_keep_their_order_and_limits(spark, day_first):
+    # Made-up dates for the test; the last three can't be read in either order.
+    typed = ["05/04/2023 08:30:15", "29/02/2024 23:59:59", "02/29/2024 23:59:59", "31/04/2023 08:30:15",
+             "05/04/2023 24:00:00", "05/04/2023 08:30:60"]
+    path = os.path.join(tempfile.mkdtemp(prefix="wb-"), "a.xlsx")
+    make_workbook(path, [HEADER, *([text, *ROW[1:]] for text in typed)])
+    leap = dt.datetime(2024, 2, 29, 23, 59, 59)
+    rows = _read(spark, path, day_first)
+    assert [r["ts"] for r in rows] == [dt.datetime(2023, 4, 5, 8, 30, 15) if day_first else dt.datetime(2023, 5, 4, 8, 30, 15),
+                                       leap if day_first else None, None if day_first else leap, None, None, None]
+    assert [f["cell_text"] for r in rows for f in r["faults"]] == [typed[2 if day_first else 1], *typed[3:]]
