@@ -91,6 +91,25 @@ def test_every_similar_pair_of_a_bucket_is_linked(spark):
     assert {r.node: r.root for r in near_duplicates._links(buckets, listed, 80).collect()} == twins
 
 
+def test_grouping_few_documents_takes_few_tasks(spark):
+    texts = [prose(300 + k % 10, 60) + " " + prose(400 + k, 2) for k in range(60)]
+    partitions, context = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    context.setJobGroup("few documents", "near-duplicate groups")
+    try:
+        groups = near_duplicates.near_duplicate_groups(documents(spark, texts), shingle=2).select("component_id").distinct().count()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("few documents") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert groups == 10
+    assert tasks < 1200
+
+
 def test_signature_estimates_similarity():
     draw = np.random.default_rng(3)
     pool = draw.integers(0, 2**63, 500).astype(np.uint64)
